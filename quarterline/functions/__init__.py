@@ -16,3 +16,13 @@ from quarterline.functions.core import (
     key_date_from_date_ticker,
     utc_date,
 )
+from quarterline.functions.text import (
+    GRID_MARKER,
+    clean_number,
+    first_tag_text,
+    grid_json,
+    has_grid,
+    listed_dates,
+    normalize_item,
+    parse_scaled,
+)

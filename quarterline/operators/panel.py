@@ -64,23 +64,20 @@ PANEL_COLUMNS = [
 ]
 
 
-def quarterly_panel(fundamentals: DataFrame, symbols: DataFrame, quotes: DataFrame, index_bars: DataFrame,
-                    threshold: float = 0.1, dedup: DataFrame | None = None) -> DataFrame:
-    """One row per (source_key, date) with quarter-end prices and forward returns.
+def panel_from_parts(keys: DataFrame, tmap: DataFrame, daily: DataFrame, calendar: DataFrame,
+                     index_bars: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """The panel for the statement keys given, from already reduced inputs.
 
-    ``close`` is the ticker's latest daily close on or before the last trading
-    date of the statement date's calendar quarter; ``sp500`` is the benchmark's
-    adjusted close on that date.  Returns are null for rows without a ticker.
+    ``keys``: (source_key, date); ``tmap``: (source_key, ticker); ``daily``:
+    daily closes (ticker, date, close); ``calendar``: the trading dates.
+    Used by the full build and by the incremental refresh of a few companies.
     """
-    dedup = dedup_fundamentals(fundamentals) if dedup is None else dedup
-    keys = dedup.select("source_key", "date").withColumn("quarter", quarter_label("date"))
-    daily = P.daily_closes(quotes)
-    calendar = P.trading_calendar(daily)
+    keys = keys.select("source_key", "date").withColumn("quarter", quarter_label("date"))
     qcal = P.quarter_calendar(calendar).select("quarter", "qend")
     qclose = P.quarter_end_closes(daily, calendar).select("ticker", "quarter", "close")
     idx = P.index_daily(index_bars).select(F.col("bar_date").alias("qend"), F.col("sp500_adj").alias("sp500"))
     base = (
-        keys.join(ticker_map(symbols), "source_key", "left")
+        keys.join(tmap, "source_key", "left")
         .join(qcal, "quarter", "left")
         .join(qclose, ["ticker", "quarter"], "left")
         .join(idx, "qend", "left")
@@ -90,6 +87,19 @@ def quarterly_panel(fundamentals: DataFrame, symbols: DataFrame, quotes: DataFra
     return attach_forward_returns(base, threshold=threshold).select(*PANEL_COLUMNS)
 
 
+def quarterly_panel(fundamentals: DataFrame, symbols: DataFrame, quotes: DataFrame, index_bars: DataFrame,
+                    threshold: float = 0.1, dedup: DataFrame | None = None) -> DataFrame:
+    """One row per (source_key, date) with quarter-end prices and forward returns.
+
+    ``close`` is the ticker's latest daily close on or before the last trading
+    date of the statement date's calendar quarter; ``sp500`` is the benchmark's
+    adjusted close on that date.  Returns are null for rows without a ticker.
+    """
+    dedup = dedup_fundamentals(fundamentals) if dedup is None else dedup
+    daily = P.daily_closes(quotes)
+    return panel_from_parts(dedup, ticker_map(symbols), daily, P.trading_calendar(daily), index_bars, threshold)
+
+
 def training_labels(panel: DataFrame, threshold: float = 0.1) -> DataFrame:
     """Outperformance label: ``100 * close_yoypc - 100 * sp500_yoypc >= 100 * threshold``.
 

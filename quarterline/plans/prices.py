@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterline.operators import prices as P
 from quarterline.operators import quality as Q
+from quarterline.session import work_dir
 from quarterline.sources.tables import Tables
 
 
@@ -51,9 +51,14 @@ def quote_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quote_quality_audit(Tables(spark, data_dir).quotes)
 
 
-def index_bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark days that break a bar rule."""
-    return Q.index_bar_violations(Tables(spark, data_dir).index_bars)
+def index_bar_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Benchmark days that break a bar rule; their rows are quarantined apart from the clean bars."""
+    out_dir = out_dir or work_dir(spark, "index_bar_validation")
+    bars = Tables(spark, data_dir).index_bars
+    clean, quarantined = Q.split_index_bars(bars)
+    clean.write.mode("overwrite").parquet(f"{out_dir}/clean_bars")
+    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return Q.index_bar_violations(bars)
 
 
 def approx_distinct_tickers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

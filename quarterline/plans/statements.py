@@ -79,7 +79,7 @@ def build_fundamentals_from_pages(spark: SparkSession, data_dir: str, out_dir: s
     sinks.overwrite_parquet(no_grid, f"{out_dir}/audit/empty_fetches")
     rows = S.fundamentals_from_pages(pages)
     sinks.entity_partitioned_sink(rows, f"{out_dir}/by_company", "source_key", sort_within=["date"])
-    stored = spark.read.parquet(f"{out_dir}/by_company")
+    stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/by_company")
     sinks.table_append(S.fundamentals_wide(stored), f"{out_dir}/statements", batch_id)
     return stored.select("source_key", "date", "date_ticker", "items")
 

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterline.operators import fundamentals as FU
 from quarterline.operators import quality as Q
+from quarterline.sources.schemas import measures_led_by
 from quarterline.sources.tables import Tables
 
 
 def fundamentals_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One statements row per company and date, repeats removed, restatements resolved."""
-    return FU.dedup_fundamentals(Tables(spark, data_dir).fundamentals).drop("date_ticker")
+    d = FU.dedup_fundamentals(Tables(spark, data_dir).fundamentals)
+    lead = ["revenue", "netincome", "sharesoutstanding", "epsearningspershare"]
+    return d.select("source_key", "date", "n_rows", "n_versions", *measures_led_by(lead))
 
 
 def parse_date_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quarterline.operators import fundamentals as FU
 from quarterline.session import work_dir
 from quarterline.sources import sinks
-from quarterline.sources.schemas import MEASURES
+from quarterline.sources.schemas import MEASURES, measures_led_by
 from quarterline.sources.tables import Tables
 
 STATEMENTS_TABLE = T.StructType(
@@ -37,7 +37,9 @@ def load_fundamentals_batch(batch: DataFrame, table: str, batch_id: str) -> None
 
 
 def read_fundamentals_table(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.table_scan(spark, table, STATEMENTS_TABLE).drop("load_batch")
+    lead = ["revenue", "netincome", "epsearningspershare", "sharesoutstanding", "bookvaluepershare"]
+    return sinks.table_scan(spark, table, STATEMENTS_TABLE).select(
+        "source_key", "date", "date_ticker", *measures_led_by(lead))
 
 
 def load_fundamentals_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -61,7 +63,8 @@ def write_statement_history(dedup: DataFrame, path: str) -> None:
 
 
 def read_statement_history(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.table_scan(spark, path, HISTORY_TABLE).select("source_key", "date", *MEASURES)
+    lead = ["revenue", "netincome", "totalassets"]
+    return sinks.table_scan(spark, path, HISTORY_TABLE).select("source_key", "date", *measures_led_by(lead))
 
 
 def statement_history_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,13 @@ MEASURES = [
     "operatingcashflowpershare", "freecashflowpershare",
 ]
 
+
+
+def measures_led_by(first: list[str]) -> list[str]:
+    """All measures, the given ones first and the rest in stored order."""
+    return list(first) + [m for m in MEASURES if m not in first]
+
+
 # The four quarterly statements, in the order that decides shared item names.
 STATEMENTS = ["financial-statements", "balance-sheet", "cash-flow-statement", "financial-ratios"]
 

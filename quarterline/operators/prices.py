@@ -139,20 +139,24 @@ def quarter_end_prices(daily: DataFrame, index_bars: DataFrame, calendar: DataFr
     return q.join(idx, "qend", "left").select("ticker", "quarter", "qend", "close", "sp500_adj", "sp500_close")
 
 
+def moving_average(df: DataFrame, n: int, col: str = "close", entity: str = "ticker", order: str = "date"):
+    """n-row mean per entity with missing values counted as 0; null on the first n - 1 rows."""
+    w = Window.partitionBy(entity).orderBy(order)
+    x = F.coalesce(F.col(col), F.lit(0.0))
+    return F.when(F.row_number().over(w) >= n, F.sum(x).over(w.rowsBetween(1 - n, 0)) / F.lit(float(n)))
+
+
 def moving_average_flags(filled: DataFrame, windows=(15, 50, 200)) -> DataFrame:
     """Moving averages of the forward-filled daily series at quarter ends, and trend flags.
 
     Missing values count as 0 in the sums; ``ma_n`` is null on a ticker's
-    first n - 1 calendar rows.  Flags are 1 when strictly greater, else 0.
-    Columns: ticker, quarter, close, ma15, ma50, ma200 and five flags.
+    first n - 1 calendar rows.  Flags are 1 when strictly greater, else 0:
+    close above each average, short above middle, middle above long.
+    Columns: ticker, quarter, close, ma<short>, ma<mid>, ma<long> and five flags.
     """
-    w = Window.partitionBy("ticker").orderBy("date")
-    x = F.coalesce(F.col("close"), F.lit(0.0))
-    rn = F.row_number().over(w)
-    cols = {
-        f"ma{n}": F.when(rn >= n, F.sum(x).over(w.rowsBetween(1 - n, 0)) / F.lit(float(n))) for n in windows
-    }
-    series = filled.withColumns(cols).withColumn("quarter", quarter_label("date"))
+    short, mid, long_ = windows
+    series = filled.withColumns({f"ma{n}": moving_average(filled, n) for n in windows})
+    series = series.withColumn("quarter", quarter_label("date"))
     qend = Window.partitionBy("ticker", "quarter")
     at_qend = series.withColumn("qend", F.max("date").over(qend)).where(F.col("date") == F.col("qend"))
 
@@ -160,12 +164,12 @@ def moving_average_flags(filled: DataFrame, windows=(15, 50, 200)) -> DataFrame:
         return F.when(F.col(a) > F.col(b), 1).otherwise(0)
 
     return at_qend.select(
-        "ticker", "quarter", "close", "ma15", "ma50", "ma200",
-        gt("close", "ma15").alias("close_ab_15"),
-        gt("close", "ma50").alias("close_ab_50"),
-        gt("close", "ma200").alias("close_ab_200"),
-        gt("ma15", "ma50").alias("ab_15_50"),
-        gt("ma50", "ma200").alias("ab_50_200"),
+        "ticker", "quarter", "close", *[f"ma{n}" for n in windows],
+        gt("close", f"ma{short}").alias(f"close_ab_{short}"),
+        gt("close", f"ma{mid}").alias(f"close_ab_{mid}"),
+        gt("close", f"ma{long_}").alias(f"close_ab_{long_}"),
+        gt(f"ma{short}", f"ma{mid}").alias(f"ab_{short}_{mid}"),
+        gt(f"ma{mid}", f"ma{long_}").alias(f"ab_{mid}_{long_}"),
     )
 
 

@@ -42,12 +42,16 @@ def forest(trees: int = 100, max_depth: int | None = None, min_leaf: float = 1.0
 
     ``min_leaf`` >= 1 is a row count per leaf, below 1 a fraction of the
     training weight.  MLlib has no minimum split size, and caps depth at 30.
+    Node ids are cached on the executors (checkpointed every 10 levels) and
+    up to 1 GB of split statistics are gathered per pass, so deep trees take
+    one pass per level instead of shipping every tree to every task.
     """
     depth = MAX_DEPTH if max_depth is None or (isinstance(max_depth, float) and math.isnan(max_depth)) else min(
         int(max_depth), MAX_DEPTH)
     rf = RandomForestClassifier(
         labelCol=label, featuresCol=features, numTrees=int(trees), maxDepth=depth, maxBins=max_bins,
         featureSubsetStrategy="sqrt", seed=int(seed), subsamplingRate=1.0, bootstrap=True,
+        cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10,
     )
     if min_leaf is not None and min_leaf < 1:
         rf = rf.setMinWeightFractionPerNode(float(min_leaf))
@@ -76,6 +80,22 @@ def score(model, df: DataFrame, features: list[str]) -> DataFrame:
     return out.drop("features", "rawPrediction", "probability")
 
 
+def fit_many(tasks, workers: int = 4):
+    """Run independent fitting tasks concurrently from driver threads.
+
+    Each forest fit is a chain of small Spark jobs, one per tree level;
+    submitting several chains at once keeps the cluster busy between levels.
+    Results come back in task order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def impurity_importance(model, features: list[str]) -> list[tuple[str, float]]:
     """(feature, normalised impurity decrease) pairs from the fitted model's metadata."""
     imp = model.featureImportances.toArray()

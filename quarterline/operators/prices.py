@@ -41,6 +41,16 @@ def daily_closes(quotes: DataFrame, price_col: str = "adj_close") -> DataFrame:
     )
 
 
+def stored_daily_closes(quotes: DataFrame, price_col: str = "adj_close") -> DataFrame:
+    """Daily closes written once to the checkpoint folder.
+
+    The grid and quarter builders read the calendar bounds before their main
+    pass; reading them from the stored daily table keeps the raw feed to a
+    single scan per job.
+    """
+    return daily_closes(quotes, price_col).checkpoint(eager=True)
+
+
 def trading_calendar(daily: DataFrame) -> DataFrame:
     """Dates on which any ticker has a daily close (one row per date)."""
     return daily.select("date").distinct()

@@ -98,12 +98,13 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFr
     data = ModelData(spark, data_dir)
     feats = FE.BACKTEST_FEATURES
     rows = ML.materialize(ML.stratified_folds(data.test, folds))
-    out = []
-    for k in range(folds):
+    def one_fold(k):
         model = ML.train_forest(rows.where(F.col("fold") != k), feats)
         held = ML.score(model, rows.where(F.col("fold") == k), feats)
         r = held.agg(F.count(F.lit(1)).alias("n"), ML.accuracy(held).alias("a")).first()
-        out.append((k, r["n"], r["a"]))
+        return (k, r["n"], r["a"])
+
+    out = ML.fit_many([lambda k=k: one_fold(k) for k in range(folds)])
     return spark.createDataFrame(out, "fold int, n_rows bigint, accuracy double")
 
 
@@ -137,9 +138,12 @@ def feature_sweep(spark: SparkSession, data_dir: str, top: int = 15, least: int
         return M.auc_hard(s).first()["auc_hard"]
 
     results.append((len(FE.FEATURES), order, auc_of(full, FE.FEATURES)))
-    for k in range(top, least - 1, -1):
+
+    def fit_top(k):
         feats = order[:k]
-        results.append((k, feats, auc_of(data.fit(feats), feats)))
+        return (k, feats, auc_of(data.fit(feats), feats))
+
+    results += ML.fit_many([lambda k=k: fit_top(k) for k in range(top, least - 1, -1)])
     out = spark.createDataFrame(results, "n_features int, features array<string>, auc double")
     out.write.mode("overwrite").parquet(f"{out_dir}/sweep")
     return spark.read.parquet(f"{out_dir}/sweep")
@@ -202,15 +206,17 @@ def backtest_runs_report(spark: SparkSession, data_dir: str, out_dir: str | None
     runs = t.backtest_runs.collect()
     inputs = PanelInputs(spark, data_dir)
     ks = ML.materialize(inputs.keystats())
-    for run in runs:
+    def run_one(run):
         rows = FE.model_rows(ks, run["threshold"])
-        split = _run_split(rows, run)
+        split = ML.materialize(_run_split(rows, run))
         feats = list(run["features"]) or FE.FEATURES
         model = ML.train_forest(split.where(~F.col("is_test")), feats, run["trees"], run["max_depth"], run["min_leaf"])
         scored = ML.score(model, split.where("is_test"), feats).select(
             F.lit(run["run_id"]).alias("run_id"), *SCORED_COLUMNS, "close_yoypc", "sp500_yoypc"
         )
         scored.write.mode("overwrite").parquet(f"{out_dir}/scored/run_id={run['run_id']}")
+
+    ML.fit_many([lambda r=run: run_one(r) for run in runs])
     scored = spark.read.parquet(f"{out_dir}/scored").where(F.col("run_id").isin([r["run_id"] for r in runs]))
     costs = F.broadcast(t.backtest_runs.select(
         "run_id", F.col("initial_capital").alias("initial"), "increment", "fee", "tax"))

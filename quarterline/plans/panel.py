@@ -21,9 +21,11 @@ class PanelInputs:
     def __init__(self, spark: SparkSession, data_dir: str, threshold: float = 0.1):
         self.t = Tables(spark, data_dir)
         self.dedup = FU.dedup_fundamentals(self.t.fundamentals)
-        self.daily = P.daily_closes(self.t.quotes)
-        self.panel = PN.quarterly_panel(
-            self.t.fundamentals, self.t.symbols, self.t.quotes, self.t.index_bars, threshold, dedup=self.dedup
+        # One pass over the raw feed; every later step reads the stored daily closes.
+        self.daily = P.daily_closes(self.t.quotes).checkpoint(eager=True)
+        self.calendar = P.trading_calendar(self.daily)
+        self.panel = PN.panel_from_parts(
+            self.dedup, PN.ticker_map(self.t.symbols), self.daily, self.calendar, self.t.index_bars, threshold
         )
 
     def priced(self) -> DataFrame:
@@ -35,7 +37,7 @@ class PanelInputs:
         return self.priced().join(trailing.drop("date_ticker", "n_rows", "n_versions"), ["source_key", "date"], "left")
 
     def keystats(self) -> DataFrame:
-        return FE.keystats(self.panel, self.dedup, P.forward_filled_prices(self.daily))
+        return FE.keystats(self.panel, self.dedup, P.forward_filled_prices(self.daily, self.calendar))
 
 
 def build_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -128,7 +130,7 @@ def clean_model_rows(spark: SparkSession, data_dir: str, threshold: float = 0.1)
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per statement quarter: companies, mapped companies, priced companies."""
     t = Tables(spark, data_dir)
-    qclose = P.quarter_end_closes(P.daily_closes(t.quotes)).select("ticker", "quarter", "close")
+    qclose = P.quarter_end_closes(P.stored_daily_closes(t.quotes)).select("ticker", "quarter", "close")
     return Q.universe_coverage(t.fundamentals, PN.ticker_map(t.symbols), qclose)
 
 

@@ -13,31 +13,31 @@ from quarterline.sources.tables import Tables
 def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes on the shared trading calendar, gaps kept as nulls."""
     t = Tables(spark, data_dir)
-    return P.price_grid(P.daily_closes(t.quotes))
+    return P.price_grid(P.stored_daily_closes(t.quotes))
 
 
 def forward_fill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes with each gap carried from the ticker's last close."""
     t = Tables(spark, data_dir)
-    return P.forward_filled_prices(P.daily_closes(t.quotes))
+    return P.forward_filled_prices(P.stored_daily_closes(t.quotes))
 
 
 def quarter_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward-filled close of every ticker and the benchmark closes at each quarter end."""
     t = Tables(spark, data_dir)
-    return P.quarter_end_prices(P.daily_closes(t.quotes), t.index_bars)
+    return P.quarter_end_prices(P.stored_daily_closes(t.quotes), t.index_bars)
 
 
 def moving_average_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """15/50/200-day moving averages at quarter ends and the five trend flags."""
     t = Tables(spark, data_dir)
-    return P.moving_average_flags(P.forward_filled_prices(P.daily_closes(t.quotes)))
+    return P.moving_average_flags(P.forward_filled_prices(P.stored_daily_closes(t.quotes)))
 
 
 def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per date, one forward-filled adjusted-close column per priced ticker."""
     t = Tables(spark, data_dir)
-    return P.price_matrix(P.forward_filled_prices(P.daily_closes(t.quotes)))
+    return P.price_matrix(P.forward_filled_prices(P.stored_daily_closes(t.quotes)))
 
 
 def missing_entities(spark: SparkSession, data_dir: str) -> DataFrame:

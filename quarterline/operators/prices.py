@@ -149,11 +149,32 @@ def quarter_end_prices(daily: DataFrame, index_bars: DataFrame, calendar: DataFr
     return q.join(idx, "qend", "left").select("ticker", "quarter", "qend", "close", "sp500_adj", "sp500_close")
 
 
-def moving_average(df: DataFrame, n: int, col: str = "close", entity: str = "ticker", order: str = "date"):
-    """n-row mean per entity with missing values counted as 0; null on the first n - 1 rows."""
+# Prices are summed as decimals with 6 places: the sums are exact, so a window
+# over a stale (forward-filled) price averages to exactly that price.
+PRICE_DECIMAL = "decimal(24,6)"
+
+
+def with_moving_averages(df: DataFrame, windows=(15, 50, 200), col: str = "close", entity: str = "ticker",
+                         order: str = "date") -> DataFrame:
+    """Adds ``ma<n>`` columns: n-row means per entity, missing values counted as 0.
+
+    ``ma<n>`` is null on the first n - 1 rows.  Each mean is the difference of
+    an exact running sum and the same sum n rows earlier, so the cost does not
+    grow with the window width.
+    """
     w = Window.partitionBy(entity).orderBy(order)
-    x = F.coalesce(F.col(col), F.lit(0.0))
-    return F.when(F.row_number().over(w) >= n, F.sum(x).over(w.rowsBetween(1 - n, 0)) / F.lit(float(n)))
+    x = F.coalesce(F.col(col), F.lit(0.0)).cast(PRICE_DECIMAL)
+    df = df.withColumns({
+        "_cum": F.sum(x).over(w.rowsBetween(Window.unboundedPreceding, 0)), "_rn": F.row_number().over(w)
+    })
+    zero = F.lit(0).cast(PRICE_DECIMAL)
+    means = {
+        f"ma{n}": F.when(
+            F.col("_rn") >= n, ((F.col("_cum") - F.coalesce(F.lag("_cum", n).over(w), zero)) / F.lit(n)).cast("double")
+        )
+        for n in windows
+    }
+    return df.withColumns(means).drop("_cum", "_rn")
 
 
 def moving_average_flags(filled: DataFrame, windows=(15, 50, 200)) -> DataFrame:
@@ -165,8 +186,7 @@ def moving_average_flags(filled: DataFrame, windows=(15, 50, 200)) -> DataFrame:
     Columns: ticker, quarter, close, ma<short>, ma<mid>, ma<long> and five flags.
     """
     short, mid, long_ = windows
-    series = filled.withColumns({f"ma{n}": moving_average(filled, n) for n in windows})
-    series = series.withColumn("quarter", quarter_label("date"))
+    series = with_moving_averages(filled, windows).withColumn("quarter", quarter_label("date"))
     qend = Window.partitionBy("ticker", "quarter")
     at_qend = series.withColumn("qend", F.max("date").over(qend)).where(F.col("date") == F.col("qend"))
 

@@ -95,6 +95,11 @@ def annualized_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return PF.annualized_performance(portfolio_ledger(spark, data_dir))
 
 
+def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of the rule portfolio's and the index portfolio's value, with its quarters."""
+    return PF.drawdowns(portfolio_ledger(spark, data_dir))
+
+
 def cost_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule's ledger under every configured capital, increment, fee and tax, in one job.
 

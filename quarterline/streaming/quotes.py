@@ -54,7 +54,8 @@ def _merge_daily(rows: DataFrame) -> DataFrame:
     )
 
 
-def valid_quote(df: DataFrame):
+def valid_quote():
+    """A print counts for the daily close when its adjusted close is positive."""
     return F.col("adj_close").isNotNull() & (F.col("adj_close") > 0)
 
 
@@ -67,8 +68,8 @@ def run_daily_closes(spark: SparkSession, source_dir: str, table: str, quarantin
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        overwrite_batch(batch.where(~F.coalesce(valid_quote(batch), F.lit(False))), quarantine, batch_id)
-        upsert_partitions(_daily_best(batch.where(valid_quote(batch))), table, "trade_month", _merge_daily)
+        overwrite_batch(batch.where(~F.coalesce(valid_quote(), F.lit(False))), quarantine, batch_id)
+        upsert_partitions(_daily_best(batch.where(valid_quote())), table, "trade_month", _merge_daily)
         batch.unpersist()
 
     return _run(quote_stream(spark, source_dir, pattern, max_files), handle, checkpoint)

@@ -113,6 +113,20 @@ def keystats(panel: DataFrame, dedup: DataFrame, filled_prices: DataFrame) -> Da
     return rows.select(*out)
 
 
+def select_features(df: DataFrame, include: list[str] | None = None, exclude: list[str] | None = None,
+                    keys: list[str] = KEY_COLUMNS) -> DataFrame:
+    """Keys plus a feature list (all 47 by default), or all features but a deny list."""
+    feats = list(include) if include else list(FEATURES)
+    if exclude:
+        feats = [f for f in feats if f not in set(exclude)]
+    return df.select(*[k for k in keys if k in df.columns], *feats)
+
+
+def zero_outliers(df: DataFrame, col: str = "trailing_pe", bound: float = 10000.0) -> DataFrame:
+    """Values strictly beyond +-bound become 0 (they are not clipped)."""
+    return df.withColumn(col, F.when(F.abs(col) > F.lit(bound), F.lit(0.0)).otherwise(F.col(col)))
+
+
 def clean_model_rows(df: DataFrame, check_cols: list[str], pe_col: str | None = "trailing_pe",
                      pe_bound: float = 10000.0) -> DataFrame:
     """Drop rows with any null (or NaN) checked column, zero +-inf, then zero extreme P/E.
@@ -130,7 +144,7 @@ def clean_model_rows(df: DataFrame, check_cols: list[str], pe_col: str | None =
         for c in doubles
     })
     if pe_col is not None and pe_col in df.columns:
-        kept = kept.withColumn(pe_col, F.when(F.abs(pe_col) > F.lit(pe_bound), F.lit(0.0)).otherwise(F.col(pe_col)))
+        kept = zero_outliers(kept, pe_col, pe_bound)
     return kept
 
 

@@ -102,6 +102,11 @@ def impurity_importance(model, features: list[str]) -> list[tuple[str, float]]:
     return [(f, float(imp[i])) for i, f in enumerate(features)]
 
 
+def top_features(importances: list[tuple[str, float]], k: int) -> list[str]:
+    """The k most important features, largest first (ties by name)."""
+    return [f for f, _ in sorted(importances, key=lambda x: (-x[1], x[0]))[:k]]
+
+
 def ranked_importance(spark, model, features: list[str]) -> DataFrame:
     """Importance per feature and rank (1 = largest; ties by feature name)."""
     rows = impurity_importance(model, features)

@@ -181,3 +181,18 @@ def ordered_tail_split(df: DataFrame, test_size: float = 0.2, order=("date", "so
         .otherwise(F.col("before") + rank_in_date > F.col("n_train"))
     )
     return joined.withColumn("is_test", is_test).drop("before", "cum", "n_train")
+
+
+def filter_periods(df: DataFrame, periods: DataFrame | list[str], col: str = "quarter") -> DataFrame:
+    """Rows whose period is in a set: a list of labels, or a table with a ``col`` column."""
+    if isinstance(periods, list):
+        return df.where(F.col(col).isin(periods))
+    return df.join(periods.select(col).distinct(), col, "left_semi")
+
+
+def union_entities(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-entity frames by column name, keeping duplicates; missing columns become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

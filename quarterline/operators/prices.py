@@ -203,6 +203,18 @@ def moving_average_flags(filled: DataFrame, windows=(15, 50, 200)) -> DataFrame:
     )
 
 
+def unpivot_prices(wide: DataFrame, date_col: str = "date") -> DataFrame:
+    """Wide prices (one column per ticker) -> long (date, ticker, close) rows, nulls kept."""
+    tickers = [c for c in wide.columns if c != date_col]
+    return wide.unpivot([date_col], tickers, "ticker", "close").select(date_col, "ticker", "close")
+
+
+def drop_empty_entities(df: DataFrame, entity: str = "ticker", col: str = "close") -> DataFrame:
+    """Remove entities that have no non-null ``col`` at all."""
+    priced = df.groupBy(entity).agg(F.count(col).alias("_n")).where("_n > 0").select(entity)
+    return df.join(priced, entity, "left_semi")
+
+
 def price_matrix(filled: DataFrame) -> DataFrame:
     """Wide layout: one row per date, one column per ticker that has any price.
 

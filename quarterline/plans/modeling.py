@@ -129,8 +129,7 @@ def feature_sweep(spark: SparkSession, data_dir: str, top: int = 15, least: int
     out_dir = out_dir or work_dir(spark, "feature_sweep")
     data = ModelData(spark, data_dir)
     full = data.fit(FE.FEATURES)
-    ranked = sorted(ML.impurity_importance(full, FE.FEATURES), key=lambda x: (-x[1], x[0]))
-    order = [f for f, _ in ranked]
+    order = ML.top_features(ML.impurity_importance(full, FE.FEATURES), len(FE.FEATURES))
     results = []
 
     def auc_of(model, feats):

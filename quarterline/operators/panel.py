@@ -37,26 +37,23 @@ def forward_return(x, horizon: int = 4, w: Window | None = None):
 def attach_forward_returns(panel: DataFrame, horizon: int = 4, threshold: float = 0.1) -> DataFrame:
     """Per ticker in date order: forward-fill close and sp500, then one-year forward returns.
 
-    Rows without a ticker keep null returns and never enter a window, so
-    unmapped companies cannot pile up in one window partition.
+    Rows without a ticker get null returns.  They are windowed by their own
+    company key instead of a shared null ticker, so unmapped companies never
+    pile up in one window partition, and no second pass over the rows is needed.
     """
-    priced = panel.where(F.col("ticker").isNotNull())
-    unpriced = panel.where(F.col("ticker").isNull())
-    w = Window.partitionBy("ticker").orderBy("date", "source_key")
+    part = F.coalesce(F.col("ticker"), F.concat(F.lit("\u0000"), F.col("source_key")))
+    w = Window.partitionBy(part).orderBy("date", "source_key")
     fill = w.rowsBetween(Window.unboundedPreceding, 0)
-    priced = priced.withColumns({
+    priced = F.col("ticker").isNotNull()
+    out = panel.withColumns({
         "_c": F.last("close", ignorenulls=True).over(fill),
         "_s": F.last("sp500", ignorenulls=True).over(fill),
     }).withColumns({
-        "close_yoypc": forward_return(F.col("_c"), horizon, w),
-        "sp500_yoypc": forward_return(F.col("_s"), horizon, w),
+        "close_yoypc": F.when(priced, forward_return(F.col("_c"), horizon, w)),
+        "sp500_yoypc": F.when(priced, forward_return(F.col("_s"), horizon, w)),
     }).drop("_c", "_s")
-    unpriced = unpriced.withColumns({
-        "close_yoypc": F.lit(None).cast("double"), "sp500_yoypc": F.lit(None).cast("double")
-    })
-    both = priced.unionByName(unpriced)
     excess = nan_to_null(F.col("close_yoypc") - F.col("sp500_yoypc"))
-    return both.withColumn("outperforms", F.coalesce(excess > F.lit(threshold), F.lit(False)))
+    return out.withColumn("outperforms", F.coalesce(excess > F.lit(threshold), F.lit(False)))
 
 
 PANEL_COLUMNS = [

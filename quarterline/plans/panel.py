@@ -21,7 +21,7 @@ class PanelInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, threshold: float = 0.1):
         self.t = Tables(spark, data_dir)
-        self.dedup = FU.dedup_fundamentals(self.t.fundamentals)
+        self.dedup = FU.dedup_fundamentals(self.t.fundamentals).checkpoint(eager=True)
         # One pass over the raw feed; every later step reads the stored daily closes.
         self.daily = P.daily_closes(self.t.quotes).checkpoint(eager=True)
         self.calendar = P.trading_calendar(self.daily)

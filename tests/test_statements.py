@@ -45,6 +45,11 @@ def test_unlisted_dates_and_repeated_items(spark):
     assert [(r["item"], str(r["date"]), r["value"]) for r in facts] == [("sgandaexpenses", "2020-06-30", 3.0)]
 
 
+def test_dates_listed_twice_give_one_cell(spark):
+    h = page([("<a>Revenue</a>", {"2020-06-30": "1"})], ["2020-06-30"], listed=["2020-06-30", "2020-06-30"])
+    assert S.extract_cells(pages_df(spark, [("K", "financial-statements", 1, h)])).count() == 1
+
+
 def test_latest_grid_fetch_wins_and_empty_pages_do_not(spark):
     old = page([("<a>Revenue</a>", {"2020-06-30": "1"})], ["2020-06-30"])
     new = page([("<a>Revenue</a>", {"2020-06-30": "2"})], ["2020-06-30"])

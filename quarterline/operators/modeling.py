@@ -19,12 +19,24 @@ from pyspark.sql import functions as F
 
 SEED = 137
 MAX_DEPTH = 30  # deepest tree MLlib grows; stands in for "unlimited"
+DEEP = 15  # beyond this depth node ids are cached on the executors
+
+
+ROWS_PER_PARTITION = 100_000
 
 
 def stable(df: DataFrame, keys=("source_key", "date"), partitions: int | None = None) -> DataFrame:
-    """Deterministic partitioning and row order for seeded fits."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+    """Deterministic partitioning and row order for seeded fits.
+
+    Without an explicit count the partitions are sized to about 100k rows,
+    capped by ``spark.sql.shuffle.partitions``: a forest runs one job per tree
+    level, so small inputs should not pay for many near-empty tasks, while
+    large inputs still spread over the whole cluster.
+    """
+    if partitions is None:
+        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(cap, math.ceil(df.count() / ROWS_PER_PARTITION)))
+    return df.repartition(int(partitions), *keys).sortWithinPartitions(*keys)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,16 +54,16 @@ def forest(trees: int = 100, max_depth: int | None = None, min_leaf: float = 1.0
 
     ``min_leaf`` >= 1 is a row count per leaf, below 1 a fraction of the
     training weight.  MLlib has no minimum split size, and caps depth at 30.
-    Node ids are cached on the executors (checkpointed every 10 levels) and
-    up to 1 GB of split statistics are gathered per pass, so deep trees take
-    one pass per level instead of shipping every tree to every task.
+    For trees deeper than 15 levels node ids are cached on the executors
+    (checkpointed every 10 levels) instead of shipping every tree to every
+    task; up to 1 GB of split statistics are gathered per pass.
     """
     depth = MAX_DEPTH if max_depth is None or (isinstance(max_depth, float) and math.isnan(max_depth)) else min(
         int(max_depth), MAX_DEPTH)
     rf = RandomForestClassifier(
         labelCol=label, featuresCol=features, numTrees=int(trees), maxDepth=depth, maxBins=max_bins,
         featureSubsetStrategy="sqrt", seed=int(seed), subsamplingRate=1.0, bootstrap=True,
-        cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10,
+        cacheNodeIds=depth > DEEP, maxMemoryInMB=1024, checkpointInterval=10,
     )
     if min_leaf is not None and min_leaf < 1:
         rf = rf.setMinWeightFractionPerNode(float(min_leaf))

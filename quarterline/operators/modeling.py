@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterline.session import materialize as store
+
 SEED = 137
 MAX_DEPTH = 30  # deepest tree MLlib grows; stands in for "unlimited"
 DEEP = 15  # beyond this depth node ids are cached on the executors
@@ -41,7 +43,7 @@ def stable(df: DataFrame, keys=("source_key", "date"), partitions: int | None =
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the stored copy."""
-    return df.checkpoint(eager=True)
+    return store(df)
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions import quarter_index, quarter_label, utc_date
+from quarterline.session import materialize
 
 
 def daily_closes(quotes: DataFrame, price_col: str = "adj_close") -> DataFrame:
@@ -48,7 +49,7 @@ def stored_daily_closes(quotes: DataFrame, price_col: str = "adj_close") -> Data
     pass; reading them from the stored daily table keeps the raw feed to a
     single scan per job.
     """
-    return daily_closes(quotes, price_col).checkpoint(eager=True)
+    return materialize(daily_closes(quotes, price_col))
 
 
 def trading_calendar(daily: DataFrame) -> DataFrame:

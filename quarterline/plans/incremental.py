@@ -26,7 +26,7 @@ from quarterline.functions import quarter_label, utc_date
 from quarterline.operators import panel as PN
 from quarterline.operators import prices as P
 from quarterline.operators.fundamentals import prepare_fundamentals
-from quarterline.session import work_dir
+from quarterline.session import materialize, work_dir
 from quarterline.sources.tables import Tables
 from quarterline.streaming.upsert import path_exists, upsert_partitions
 
@@ -131,12 +131,12 @@ class PanelRefresher:
             keys.withColumn("quarter", quarter_label("date")).join(moved, "quarter", "left_semi").select("source_key")
             if keys is not None else by_ticker.limit(0)
         )
-        return by_ticker.unionByName(by_quarter).distinct().checkpoint(eager=True)
+        return materialize(by_ticker.unionByName(by_quarter).distinct())
 
     def _merge_keys(self, fundamentals: DataFrame) -> DataFrame:
         keys = prepare_fundamentals(fundamentals).select("source_key", "date").distinct().withColumn(
             "bucket", _bucket())
-        companies = keys.select("source_key").distinct().checkpoint(eager=True)
+        companies = materialize(keys.select("source_key").distinct())
         upsert_partitions(keys, f"{self.dir}/keys", "bucket", lambda r: r.distinct())
         return companies
 
@@ -144,7 +144,7 @@ class PanelRefresher:
         """Recompute the panel rows of the affected companies and of companies sharing their tickers."""
         tickers = self.tmap.join(companies, "source_key", "left_semi").select("ticker").distinct()
         sharing = self.tmap.join(tickers, "ticker", "left_semi").select("source_key")
-        companies = companies.unionByName(sharing).distinct().checkpoint(eager=True)
+        companies = materialize(companies.unionByName(sharing).distinct())
         keys = self._read("keys").join(companies, "source_key", "left_semi")
         daily = self._read("daily")
         cal = self._read("calendar")

@@ -11,7 +11,7 @@ from quarterline.operators import fundamentals as FU
 from quarterline.operators import panel as PN
 from quarterline.operators import prices as P
 from quarterline.operators import quality as Q
-from quarterline.session import work_dir
+from quarterline.session import materialize, work_dir
 from quarterline.sources import sinks
 from quarterline.sources.tables import Tables
 
@@ -21,9 +21,9 @@ class PanelInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, threshold: float = 0.1):
         self.t = Tables(spark, data_dir)
-        self.dedup = FU.dedup_fundamentals(self.t.fundamentals).checkpoint(eager=True)
+        self.dedup = materialize(FU.dedup_fundamentals(self.t.fundamentals))
         # One pass over the raw feed; every later step reads the stored daily closes.
-        self.daily = P.daily_closes(self.t.quotes).checkpoint(eager=True)
+        self.daily = materialize(P.daily_closes(self.t.quotes))
         self.calendar = P.trading_calendar(self.daily)
         self.panel = PN.panel_from_parts(
             self.dedup, PN.ticker_map(self.t.symbols), self.daily, self.calendar, self.t.index_bars, threshold

@@ -58,3 +58,13 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     root = ensure_checkpoint_dir(spark)
     run_id = run_id or uuid.uuid4().hex[:12]
     return os.path.join(root, "quarterline", job, run_id)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    This cuts the lineage, so later passes neither recompute the plan nor
+    restart it when an executor is lost.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -98,3 +98,10 @@ def test_valuation_ratios_match_bruteforce(spark, data_dir):
     })
     got = PL.valuation_ratios(spark, data_dir).toPandas()
     brute.assert_same(got, want, ["source_key", "date"], rtol=1e-9)
+
+
+def test_distinct_tickers_exact_for_small_counts(spark, data_dir):
+    q = brute.load(data_dir, "quotes")
+    q["quarter"] = brute.quarter(brute.utc_day(q["quoted_at"])).values
+    want = q.groupby("quarter").agg(n_tickers=("ticker", "nunique"), n_rows=("ticker", "size")).reset_index()
+    brute.assert_same(PP.approx_distinct_tickers(spark, data_dir).toPandas(), want, ["quarter"])

@@ -30,14 +30,15 @@ ROWS_PER_PARTITION = 100_000
 def stable(df: DataFrame, keys=("source_key", "date"), partitions: int | None = None) -> DataFrame:
     """Deterministic partitioning and row order for seeded fits.
 
-    Without an explicit count the partitions are sized to about 100k rows,
-    capped by ``spark.sql.shuffle.partitions``: a forest runs one job per tree
-    level, so small inputs should not pay for many near-empty tasks, while
-    large inputs still spread over the whole cluster.
+    Without an explicit count there are at least as many partitions as the
+    cluster's default parallelism and about 100k rows per partition beyond
+    that, capped by ``spark.sql.shuffle.partitions``.
     """
     if partitions is None:
-        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(cap, math.ceil(df.count() / ROWS_PER_PARTITION)))
+        spark = df.sparkSession
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        floor = spark.sparkContext.defaultParallelism
+        partitions = max(1, min(cap, max(floor, math.ceil(df.count() / ROWS_PER_PARTITION))))
     return df.repartition(int(partitions), *keys).sortWithinPartitions(*keys)
 
 

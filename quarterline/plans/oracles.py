@@ -9,6 +9,7 @@ ORACLE_SQL: dict[str, str] = {
     "missing_entities": prices_sql.MISSING_ENTITIES_SQL,
     "quote_quality_audit": prices_sql.QUOTE_QUALITY_AUDIT_SQL,
     "index_bar_validation": prices_sql.INDEX_BAR_VALIDATION_SQL,
+    "approx_distinct_tickers": prices_sql.DISTINCT_TICKERS_SQL,
     "build_quarterly_panel": panel_sql.QUARTERLY_PANEL_SQL,
     "training_labels": panel_sql.TRAINING_LABELS_SQL,
     "cutoff_split": panel_sql.CUTOFF_SPLIT_SQL,

@@ -81,3 +81,13 @@ HAVING count(*) > 1 OR bool_or(adj_close IS NULL)
     OR bool_or(coalesce(high < low OR open < low OR open > high OR close < low OR close > high, false))
     OR bool_or(coalesce(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR adj_close <= 0, false))
 """
+
+# Exact distinct tickers per quarter; the job's sketch is exact below 1000 tickers per quarter.
+DISTINCT_TICKERS_SQL = """
+WITH q AS (
+  SELECT ticker, DATE '1970-01-01' + CAST(floor(epoch_us(quoted_at) / 86400000000) AS INTEGER) AS day FROM quotes
+)
+SELECT CAST(year(day) AS VARCHAR) || 'Q' || CAST(quarter(day) AS VARCHAR) AS quarter,
+       count(DISTINCT ticker) AS n_tickers, count(*) AS n_rows
+FROM q GROUP BY 1
+"""

@@ -24,6 +24,7 @@ KEYS = {
     "cutoff_split": ["source_key", "date"], "null_profile": ["measure"], "distinct_periods": ["quarter"],
     "unmapped_source_keys": ["source_key"], "parse_date_ticker": ["date_ticker"],
     "statement_urls": ["source_key", "statement"], "page_status": ["source_key"],
+    "approx_distinct_tickers": ["quarter"],
 }
 
 

@@ -142,3 +142,21 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return rows.groupBy("quarter").agg(q.alias("q"), F.count(F.lit(1)).alias("n")).select(
         "quarter", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "n"
     )
+
+
+def sector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and statement quarter: companies with statements, a ticker, a quarter-end close and a label.
+
+    The sector of a company is the smallest sector listed for its search
+    term; companies without a listing fall under a null sector.
+    """
+    inputs = PanelInputs(spark, data_dir)
+    sectors = inputs.t.symbols.groupBy(F.trim("source_key").alias("source_key")).agg(F.min("sector").alias("sector"))
+    rows = inputs.panel.join(sectors, "source_key", "left")
+    return rows.groupBy("sector", "quarter").agg(
+        F.countDistinct("source_key").alias("n_companies"),
+        F.countDistinct(F.when(F.col("ticker").isNotNull(), F.col("source_key"))).alias("n_mapped"),
+        F.countDistinct(F.when(F.col("close").isNotNull(), F.col("source_key"))).alias("n_priced"),
+        F.countDistinct(F.when(F.col("close_yoypc").isNotNull() & F.col("sp500_yoypc").isNotNull(),
+                               F.col("source_key"))).alias("n_labelled"),
+    )

@@ -105,3 +105,22 @@ def test_distinct_tickers_exact_for_small_counts(spark, data_dir):
     q["quarter"] = brute.quarter(brute.utc_day(q["quoted_at"])).values
     want = q.groupby("quarter").agg(n_tickers=("ticker", "nunique"), n_rows=("ticker", "size")).reset_index()
     brute.assert_same(PP.approx_distinct_tickers(spark, data_dir).toPandas(), want, ["quarter"])
+
+
+
+def test_sector_coverage_matches_bruteforce(spark, data_dir):
+    p = brute.panel(data_dir)
+    sym = brute.load(data_dir, "symbols")
+    sec = sym.assign(source_key=sym["source_key"].str.strip()).groupby("source_key")["sector"].min().reset_index()
+    p = p.merge(sec, on="source_key", how="left")
+    p["sector"] = p["sector"].fillna("<none>")
+    rows = []
+    for (s, q), g in p.groupby(["sector", "quarter"]):
+        rows.append({"sector": s, "quarter": q, "n_companies": g["source_key"].nunique(),
+                     "n_mapped": g[g["ticker"].notna()]["source_key"].nunique(),
+                     "n_priced": g[g["close"].notna()]["source_key"].nunique(),
+                     "n_labelled": g[g["close_yoypc"].notna() & g["sp500_yoypc"].notna()]["source_key"].nunique()})
+    want = pd.DataFrame(rows)
+    got = PL.sector_coverage(spark, data_dir).toPandas()
+    got["sector"] = got["sector"].fillna("<none>")
+    brute.assert_same(got, want, ["sector", "quarter"])

@@ -19,4 +19,5 @@ ORACLE_SQL: dict[str, str] = {
     "parse_date_ticker": fundamentals_sql.PARSE_DATE_TICKER_SQL,
     "statement_urls": statements_sql.STATEMENT_URLS_SQL,
     "page_status": statements_sql.PAGE_STATUS_SQL,
+    "symbol_map_conflicts": prices_sql.SYMBOL_MAP_CONFLICTS_SQL,
 }

@@ -91,3 +91,14 @@ SELECT CAST(year(day) AS VARCHAR) || 'Q' || CAST(quarter(day) AS VARCHAR) AS qua
        count(DISTINCT ticker) AS n_tickers, count(*) AS n_rows
 FROM q GROUP BY 1
 """
+
+SYMBOL_MAP_CONFLICTS_SQL = """
+WITH s AS (SELECT upper(trim(ticker)) AS t, trim(source_key) AS k, ticker AS raw FROM symbols),
+n AS (SELECT DISTINCT t, k FROM s)
+SELECT 'ticker' AS side, t AS value, list_sort(list(DISTINCT k)) AS counterparts FROM n GROUP BY t
+HAVING count(DISTINCT k) > 1
+UNION ALL
+SELECT 'source_key', k, list_sort(list(DISTINCT t)) FROM n GROUP BY k HAVING count(DISTINCT t) > 1
+UNION ALL
+SELECT 'unnormalised', t, list_sort(list(DISTINCT raw)) FROM s GROUP BY t HAVING bool_or(raw <> t)
+"""

@@ -24,7 +24,7 @@ KEYS = {
     "cutoff_split": ["source_key", "date"], "null_profile": ["measure"], "distinct_periods": ["quarter"],
     "unmapped_source_keys": ["source_key"], "parse_date_ticker": ["date_ticker"],
     "statement_urls": ["source_key", "statement"], "page_status": ["source_key"],
-    "approx_distinct_tickers": ["quarter"],
+    "approx_distinct_tickers": ["quarter"], "symbol_map_conflicts": ["side", "value"],
 }
 
 
@@ -52,4 +52,8 @@ def test_job_matches_its_sql(spark, request, name, folder):
             got[c] = got[c].astype(str)
             want[c] = want[c].astype(str).str[:10].replace({"NaT": "None"})
             got[c] = got[c].replace({"NaT": "None"})
+    for c in got.columns:
+        if len(got) and not isinstance(got[c].iloc[0], (str, bytes)) and hasattr(got[c].iloc[0], "__len__"):
+            got[c] = got[c].map(lambda a: ",".join(a))
+            want[c] = want[c].map(lambda a: ",".join(a))
     brute.assert_same(got, want, key)

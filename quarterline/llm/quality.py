@@ -21,7 +21,7 @@ RULES = {
     "many_symbols": (-1, "n_symbols", "n_words", 0.1, math.inf),
     "many_exclamations": (-1, "n_marks", "n_words", 0.25, math.inf),
     "many_capitals": (-1, "n_capitals", "n_words", 1.0, math.inf),
-    "many_repeats": (-1, "n_repeat_words", "n_words", 0.3, math.inf),
+    "many_repeats": (-1, "n_repeat_words", "n_words", 0.45, math.inf),
     "many_repeated_lines": (-1, "n_dup_lines", "n_lines", 0.4, math.inf),
     "long_words": (-1, "word_chars", "n_words", 12.0, math.inf),
     "sentences": (1, "n_stops", "n_words", 0.02, 0.25),
@@ -29,7 +29,9 @@ RULES = {
 #: By vote: how often a rule is expected to cast it on good and on bad documents, before any are seen.
 EXPECTED = {1: (0.9, 0.6), -1: (0.002, 0.2)}
 #: The weight of these expectations, as a share of the number of documents.
-PRIOR_WEIGHT = 0.2
+PRIOR_WEIGHT = 0.1
+#: A rule that votes bad condemns this share of good documents at most.
+FALSE_ALARMS = 0.01
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -91,8 +93,8 @@ def estimate_rates(patterns: dict[tuple[bool, ...], int], rounds: int = 200) ->
 
     Expectation-maximisation over ``patterns``, the number of documents with each
     combination of votes; its size depends on the number of rules alone.  Rules
-    are taken to err independently.  ``EXPECTED`` tells the two classes apart and
-    is all that is left when there are no documents.
+    are taken to err independently.  ``EXPECTED`` and ``FALSE_ALARMS`` tell the two
+    classes apart; without documents the expectations come back.
     """
     share, rates = 0.9, [EXPECTED[rule[0]] for rule in RULES.values()]
     total = sum(patterns.values())
@@ -108,6 +110,8 @@ def estimate_rates(patterns: dict[tuple[bool, ...], int], rounds: int = 200) ->
         share = (good + 0.9 * extra) / (total + extra)
         rates = [tuple((count + extra * expected) / (of + extra) for count, of, expected in zip(counts, (good, total - good), EXPECTED[rule[0]]))
                  for counts, rule in zip(voted, RULES.values())]
+        rates = [(min(of_good, FALSE_ALARMS), max(of_bad, 2 * FALSE_ALARMS)) if rule[0] < 0 else (of_good, of_bad)
+                 for (of_good, of_bad), rule in zip(rates, RULES.values())]
     return share, rates
 
 

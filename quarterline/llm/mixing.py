@@ -75,8 +75,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
     taken in that order until the target is met, as near as whole documents allow.
     Sizes are words.  Returns ``row`` (the input's columns), ``size``,
     ``source_size``, ``target`` and ``copies``.  Reruns agree, whatever the
-    partitioning.  Empty documents are taken as often as their source is for
-    certain, once at least; rows that repeat each other share their fate.
+    partitioning.  Empty documents are taken as often as all documents of their
+    source are for certain; rows that repeat each other share their fate.
 
     The list of sources, one short row each, is kept on the driver.
     """

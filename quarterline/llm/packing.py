@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import array
 import base64
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,64 +17,30 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.store import stored
 
-#: How the byte-level vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the byte-level vocabulary splits text before merging.  The look-ahead only matters where two white-space
+#: characters meet, and texts without such a place are split faster without it.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+SPLIT_SPACES = SPLIT.removesuffix(r"|\s+") + r"|\s+(?!\S)|\s+"
+TWO_SPACES = re.compile(r"\s\s")
 END = 1
-#: Pieces of text whose ids a worker remembers.
-REMEMBERED = 300_000
 #: Examples that are packed together, on average.
-SHARD = 4096
+SHARD = 1024
 
 
-class PieceTokenizer:
-    """Byte-level BPE that encodes each distinct space-separated piece of a batch once.
+@lru_cache(maxsize=1)
+def tokenizer(rank_file: str | None) -> Callable[[str], bytes]:
+    """Byte-level BPE of a text, as little-endian 32-bit ids.
 
-    The vocabulary never merges across a single space between two other
-    characters, so the ids of a text are those of its pieces in a row.  Ids are
-    kept as little-endian 32-bit numbers in bytes.
+    ``rank_file`` lists the vocabulary in merge order, and defaults to the
+    50k-token one in the folder that TOKENIZER_DIR names.  Strings that look like
+    special tokens are ordinary text.
     """
+    import tiktoken
 
-    GAP = re.compile(r"(?<=\S) (?=\S)")
-    TWO_SPACES = re.compile(r"\s\s")
-
-    def __init__(self, rank_file: str):
-        import tiktoken
-
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.n_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.n_bytes[list(ranks.values())] = list(map(len, ranks))
-        self.known: dict[str, bytes] = {}
-
-    def plain(self, text: str) -> bytes:
-        return np.asarray(self.bpe.encode_ordinary(text), "<u4").tobytes()
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in one call and cut the ids at the pieces' byte lengths."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        joint = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        self.known.update((p, self.plain(" " + p)) for p in set(new).difference(joint))
-        if joint:
-            ids = np.asarray(self.bpe.encode_ordinary(" " + " ".join(joint)), "<u4")
-            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(p.encode()) + 1 for p in joint])) + 1
-            data, starts = ids.tobytes(), [0, *(4 * ends).tolist()]
-            self.known.update((p, data[a:b]) for p, a, b in zip(joint, starts, starts[1:]))
-
-    def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
-        pieces = [self.GAP.split(t) if self.TWO_SPACES.search(t) else t.split(" ") for t in texts]
-        for start in range(0, len(texts), 256):
-            part = pieces[start:start + 256]
-            self.learn(set(chain.from_iterable(p[1:] for p in part)))
-            for p in part:
-                yield self.plain(p[0]) + b"".join(map(self.known.__getitem__, p[1:]))
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(rank_file: str | None) -> PieceTokenizer:
-    return PieceTokenizer(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    plain, spaced = (tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, SPLIT_SPACES))
+    return lambda text: np.asarray((spaced if TWO_SPACES.search(text) else plain).encode_ordinary(text), "<u4").tobytes()
 
 
 def cut_into_examples(docs: DataFrame, most_tokens: int, rank_file: str | None, doc_id: str, text: str) -> DataFrame:
@@ -88,12 +52,11 @@ def cut_into_examples(docs: DataFrame, most_tokens: int, rank_file: str | None,
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = array.array("I", [END]).tobytes() if np.little_endian else END.to_bytes(4, "little")
+        encode = tokenizer(rank_file)
         for batch in batches:
             rows: list[tuple] = []
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc, data in zip(batch.column(0).to_pylist(), _tokenizer(rank_file).encode_batch(texts)):
-                data += end
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                data = encode(text.as_py() or "") + END.to_bytes(4, "little")
                 n = len(data) // 4
                 rows += [(doc, at, min(most_tokens, n - at), zlib.crc32(data[4 * at:4 * (at + most_tokens)]), n)
                          for at in range(0, n, most_tokens)]
@@ -107,27 +70,29 @@ def pack_vectors(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, n
 
     Fills one bin at a time.  Of the examples that fit, the next is the one whose
     demands point most along what the bin has left: the largest dot product of
-    the two, both as shares of the limits.  An example above a limit fits no bin
-    and raises an error.
+    the two, both as shares of the limits.  An example that reaches a limit has a
+    bin of its own; one above a limit fits none and raises an error.
     """
     if (demands > limits).any():
         raise ValueError("an example exceeds a limit")
-    share = demands / limits
-    order = np.argsort(-share.sum(1), kind="stable")
-    left_share, left = share[order], demands[order]
     bins, places = np.zeros(len(demands), np.int64), np.zeros(len(demands), np.int64)
-    current = -1
+    full = (demands == limits).any(1)
+    bins[full] = np.arange(full.sum())
+    current = int(full.sum()) - 1
+    order = np.flatnonzero(~full)
+    left = demands[order]
+    share = left / limits
     while len(order):
         current, room, place = current + 1, limits.copy(), 0
         open_ = np.ones(len(order), bool)
         while True:
-            fits = open_ & (left <= room).all(1)
-            if not fits.any():
+            pull = np.where(open_ & (left <= room).all(1), share @ (room / limits), -1.0)
+            k = int(pull.argmax())
+            if pull[k] < 0:
                 break
-            k = int(np.argmax(np.where(fits, left_share @ (room / limits), -1.0)))
             bins[order[k]], places[order[k]] = current, place
             room, place, open_[k] = room - left[k], place + 1, False
-        order, left_share, left = order[open_], left_share[open_], left[open_]
+        order, share, left = order[open_], share[open_], left[open_]
     return bins, places
 
 

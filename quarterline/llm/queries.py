@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import line_chunks, mixing, packing, quality, simhash
+from quarterline.llm import html_blocks, line_chunks, mixing, packing, ppm, quality, simhash, topk, url_filter
 from quarterline.llm.store import table, word_count
 
 
@@ -41,3 +41,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens at most: the place of every piece of every document."""
     return packing.pack_documents(table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return topk.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a unigram and a byte-context model."""
+    return ppm.score_documents(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_blocks.extract_text(pages).withColumnRenamed("html", "text").withColumn("n_chars", F.length("text").cast("long"))

@@ -12,7 +12,9 @@ from pyspark.sql.window import Window
 from quarterline.llm.store import stored, word_count
 
 #: Ranks are first summed in so many ranges per source; only one range per source is then put in order.
-RANGES = 65536
+RANGES = 4096
+#: Up to so many sources, their targets are sent to every task; above it, documents are joined with them by source.
+FEW_SOURCES = 100_000
 #: Documents that still fit are added so many times before the last, nearest choice.
 PASSES = 3
 
@@ -97,6 +99,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
         sources = docs.sparkSession.createDataFrame(
             [(no, *p.values()) for no, p in plan.items()],
             f"no int, name {kind}, source_size long, target double, whole long, chance double, gap double, cuts array<struct<most:double,rank:double>>")
+        sources = F.broadcast(sources) if len(plan) <= FEW_SOURCES else sources
         odds = F.when(F.col("chance") > 0, F.col("chance") / (1 - F.col("chance")))
         return rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("rank", F.col("u") / (1 - F.col("u")) / odds)
 

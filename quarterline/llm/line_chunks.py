@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.store import stored
 
-#: Lines per rolling hash, the mean distance of boundaries in lines, and the words that make a line a chunk of its own.
-WINDOW, SPACING, LONG_LINE = 2, 3, 50
+#: Lines per rolling hash, and the words that make a line a chunk of its own.
+WINDOW, LONG_LINE = 2, 50
 MULTIPLIER, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
@@ -20,24 +20,22 @@ def chunk_bounds(lines: list[str]) -> list[int]:
     """The line numbers at which chunks end.
 
     A boundary follows a line when the rolling hash of the last ``WINDOW`` lines
-    is divisible by ``SPACING``.  It depends on those lines alone, so text
-    inserted elsewhere does not move it.  A line of ``LONG_LINE`` words or more
-    is a chunk of its own.
+    there is larger than at the lines before and after.  So chunks have two lines
+    or more, three on average, and text inserted elsewhere does not move their
+    boundaries.  A line of ``LONG_LINE`` words or more is a chunk of its own.
     """
-    ends, recent = [], [0] * WINDOW
+    hashes = [xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines]
+    rolling = []
+    for i in range(len(lines)):
+        value = 0
+        for h in hashes[max(0, i + 1 - WINDOW):i + 1]:
+            value = (value * MULTIPLIER + h) & MASK
+        rolling.append(value)
+    ends = {i + 1 for i in range(1, len(lines) - 1) if rolling[i - 1] < rolling[i] > rolling[i + 1]}
     for i, line in enumerate(lines):
-        recent = [*recent[1:], xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"))]
-        rolling = 0
-        for h in recent:
-            rolling = (rolling * MULTIPLIER + h) & MASK
-        alone = len(line) >= 2 * LONG_LINE - 1 and len(line.split()) >= LONG_LINE
-        if alone and i and (not ends or ends[-1] < i):
-            ends.append(i)
-        if alone or (rolling >> 32) % SPACING == 0:
-            ends.append(i + 1)
-    if not ends or ends[-1] < len(lines):
-        ends.append(len(lines))
-    return ends
+        if len(line) >= 2 * LONG_LINE - 1 and len(line.split()) >= LONG_LINE:
+            ends |= {i, i + 1}
+    return sorted((ends | {len(lines)}) - {0})
 
 
 def _chunks(with_text: bool):

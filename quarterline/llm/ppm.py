@@ -22,8 +22,8 @@ from quarterline.llm.store import SPACE, stored
 #: The most frequent bytes have symbols of their own; 0 stands for the ends of a text and 63 for all other bytes.
 SYMBOLS, OTHER = 64, 63
 ORDER = 3
-#: Words with more than this share of all training tokens are looked up in memory.  There are 200,000 of them at most.
-FREQUENT = 1 / 200_000
+#: Words with more than this share of all training tokens are looked up in memory.  There are a million of them at most.
+FREQUENT = 1 / 1_000_000
 
 
 def symbol_table(byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

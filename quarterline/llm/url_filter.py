@@ -72,15 +72,16 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
     counts = counts.select("gram", F.col("accepted").cast("double"), F.col("rejected").cast("double"))
     alphabet = len(LETTERS) + len(OTHER_MARKS) + 2
     known = counts.select("gram")
-    probability = {kind: F.lit(1.0 / alphabet) for kind in ("accepted", "rejected")}
+    totals = counts.agg(*(F.coalesce(F.sum(k), F.lit(0.0)).alias(k) for k in ("accepted", "rejected"))).first().asDict()
+    probability = {kind: F.lit(1.0 / alphabet) for kind in totals}
     for order in range(ORDER + 1):
-        length = F.lit(order + 1)
-        gram = F.right(F.col("gram"), length)
-        own = counts.groupBy(gram.alias(f"g{order}")).agg(*(F.sum(k).alias(f"{k}_n{order}") for k in probability))
-        context = F.substring(F.right(F.col("gram"), length), F.lit(1), F.lit(order)) if order else F.lit("")
-        of = counts.groupBy(context.alias(f"c{order}")).agg(*(F.sum(k).alias(f"{k}_of{order}") for k in probability))
-        known = known.join(own, gram == F.col(f"g{order}")).join(of, context == F.col(f"c{order}"))
-        probability = {k: (F.col(f"{k}_n{order}") + SMOOTHING * p) / (F.col(f"{k}_of{order}") + SMOOTHING) for k, p in probability.items()}
+        gram, context = F.right(F.col("gram"), F.lit(order + 1)), F.substring(F.right(F.col("gram"), F.lit(order + 1)), F.lit(1), F.lit(order))
+        sums = lambda key, name: counts.groupBy(key.alias(f"{name}_gram")).agg(*(F.sum(k).alias(f"{k}_{name}") for k in totals))
+        known = known.join(sums(gram, f"n{order}"), gram == F.col(f"n{order}_gram"))
+        if order:
+            known = known.join(sums(context, f"of{order}"), context == F.col(f"of{order}_gram"))
+        of = {k: F.col(f"{k}_of{order}") if order else F.lit(n) for k, n in totals.items()}
+        probability = {k: (F.col(f"{k}_n{order}") + SMOOTHING * p) / (of[k] + SMOOTHING) for k, p in probability.items()}
     return known.select("gram", F.log(probability["accepted"] / probability["rejected"]).alias("ratio"))
 
 

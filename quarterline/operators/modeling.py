@@ -24,21 +24,13 @@ MAX_DEPTH = 30  # deepest tree MLlib grows; stands in for "unlimited"
 DEEP = 15  # beyond this depth node ids are cached on the executors
 
 
-ROWS_PER_PARTITION = 100_000
+#: Partitions of every fit's input.  A seeded forest depends on them, so the number is part of a model's settings
+#: and never follows the cluster or the data; raise it for very large training sets.
+PARTITIONS = 16
 
 
-def stable(df: DataFrame, keys=("source_key", "date"), partitions: int | None = None) -> DataFrame:
-    """Deterministic partitioning and row order for seeded fits.
-
-    Without an explicit count there are at least as many partitions as the
-    cluster's default parallelism and about 100k rows per partition beyond
-    that, capped by ``spark.sql.shuffle.partitions``.
-    """
-    if partitions is None:
-        spark = df.sparkSession
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        floor = spark.sparkContext.defaultParallelism
-        partitions = max(1, min(cap, max(floor, math.ceil(df.count() / ROWS_PER_PARTITION))))
+def stable(df: DataFrame, keys=("source_key", "date"), partitions: int = PARTITIONS) -> DataFrame:
+    """Partitioning and row order that depend on the rows and ``partitions`` alone, for seeded fits."""
     return df.repartition(int(partitions), *keys).sortWithinPartitions(*keys)
 
 
@@ -80,9 +72,9 @@ def prepare(df: DataFrame, features: list[str], label: str = "label") -> DataFra
 
 
 def train_forest(train: DataFrame, features: list[str], trees: int = 100, max_depth: int | None = None,
-                 min_leaf: float = 1.0, seed: int = SEED, label: str = "label"):
+                 min_leaf: float = 1.0, seed: int = SEED, label: str = "label", partitions: int = PARTITIONS):
     """Fit a forest on ``train`` (already materialised or small) and return the model."""
-    data = prepare(stable(train), features, label)
+    data = prepare(stable(train, partitions=partitions), features, label)
     return forest(trees, max_depth, min_leaf, seed).fit(data)
 
 
@@ -178,35 +170,40 @@ def stratified_folds(df: DataFrame, k: int = 5, label: str = "label", order=("da
     return pos.withColumn("fold", fold.cast("int")).drop("pos")
 
 
+def _hash_rank(copies: DataFrame, draw: str, rank: str, keys) -> DataFrame:
+    """Position of each row in its copy by a random 64-bit ``draw``, as ``rank``.
+
+    Rows are ordered within 256 ranges of the draw and offset by the rows of the
+    ranges before, so no task orders a whole copy.
+    """
+    ranged = copies.withColumn("_range", F.shiftrightunsigned(draw, 56))
+    before = Window.partitionBy("pf", "rep").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("pf", "rep", "_range").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = F.row_number().over(Window.partitionBy("pf", "rep", "_range").orderBy(draw, *keys))
+    return ranged.withColumn(rank, within).join(offsets, ["pf", "rep", "_range"]).withColumn(
+        rank, F.col(rank) + F.col("_before")).drop("_range", "_before")
+
+
 def permuted_copies(test: DataFrame, features: list[str], repeats: int = 5, seed: int = SEED,
-                    keys=("source_key", "date"), rows_per_bucket: int = 1_000_000) -> DataFrame:
+                    keys=("source_key", "date")) -> DataFrame:
     """One copy of the test rows per (feature, repeat) with that feature's values permuted.
 
-    Within each copy, rows are spread over random buckets of at most about
-    ``rows_per_bucket`` rows; inside a bucket, rows ranked by one seeded draw
-    receive the value of the row with the same rank under a second draw.  The
-    shuffle therefore runs as many independent window tasks, never as one
-    global sort.
+    Rows are put in two random orders, and each takes the value of the row with
+    the same rank in the other: one permutation of the whole copy at any size.
     """
-    n = test.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
     pairs = F.array(*[F.struct(F.lit(f).alias("pf"), F.lit(r).alias("rep")) for f in features for r in range(repeats)])
     copies = test.select("*", F.inline(pairs))
-    key_cols = [F.col(c) for c in keys]
-    h1 = F.xxhash64(F.lit(seed), F.col("pf"), F.col("rep"), *key_cols)
-    h2 = F.xxhash64(F.lit(seed + 1), F.col("pf"), F.col("rep"), *key_cols)
-    copies = copies.withColumns({"_b": F.pmod(h1, F.lit(buckets)), "_h1": h1, "_h2": h2})
-    part = Window.partitionBy("pf", "rep", "_b")
-    copies = copies.withColumns({
-        "_r1": F.row_number().over(part.orderBy("_h1", *keys)),
-        "_r2": F.row_number().over(part.orderBy("_h2", *keys)),
-    })
+    for i in (1, 2):
+        draw = F.xxhash64(F.lit(seed + i - 1), F.col("pf"), F.col("rep"), *[F.col(c) for c in keys])
+        copies = copies.withColumn(f"_h{i}", draw)
+    copies = _hash_rank(_hash_rank(copies, "_h1", "_r1", keys), "_h2", "_r2", keys)
     value = F.coalesce(*[F.when(F.col("pf") == F.lit(f), F.col(f).cast("double")) for f in features])
-    donors = copies.select("pf", "rep", "_b", F.col("_r2").alias("_r1"), value.alias("_v"))
-    joined = copies.join(donors, ["pf", "rep", "_b", "_r1"], "inner")
+    donors = copies.select("pf", "rep", F.col("_r2").alias("_r1"), value.alias("_v"))
+    joined = copies.join(donors, ["pf", "rep", "_r1"], "inner")
     return joined.withColumns(
         {f: F.when(F.col("pf") == F.lit(f), F.col("_v")).otherwise(F.col(f).cast("double")) for f in features}
-    ).drop("_b", "_h1", "_h2", "_r1", "_r2", "_v")
+    ).drop("_h1", "_h2", "_r1", "_r2", "_v")
 
 
 def tree_nodes(spark, model_path: str) -> DataFrame:

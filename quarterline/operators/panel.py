@@ -39,10 +39,11 @@ def attach_forward_returns(panel: DataFrame, horizon: int = 4, threshold: float
 
     Rows without a ticker get null returns.  They are windowed by their own
     company key instead of a shared null ticker, so unmapped companies never
-    pile up in one window partition, and no second pass over the rows is needed.
+    pile up in one window partition.
     """
     part = F.coalesce(F.col("ticker"), F.concat(F.lit("\u0000"), F.col("source_key")))
-    w = Window.partitionBy(part).orderBy("date", "source_key")
+    panel = panel.withColumn("_p", part)  # as a column, so that all windows share one shuffle
+    w = Window.partitionBy("_p").orderBy("date", "source_key")
     fill = w.rowsBetween(Window.unboundedPreceding, 0)
     priced = F.col("ticker").isNotNull()
     out = panel.withColumns({
@@ -51,7 +52,7 @@ def attach_forward_returns(panel: DataFrame, horizon: int = 4, threshold: float
     }).withColumns({
         "close_yoypc": F.when(priced, forward_return(F.col("_c"), horizon, w)),
         "sp500_yoypc": F.when(priced, forward_return(F.col("_s"), horizon, w)),
-    }).drop("_c", "_s")
+    }).drop("_c", "_s", "_p")
     excess = nan_to_null(F.col("close_yoypc") - F.col("sp500_yoypc"))
     return out.withColumn("outperforms", F.coalesce(excess > F.lit(threshold), F.lit(False)))
 
@@ -75,9 +76,9 @@ def panel_from_parts(keys: DataFrame, tmap: DataFrame, daily: DataFrame, calenda
     idx = P.index_daily(index_bars).select(F.col("bar_date").alias("qend"), F.col("sp500_adj").alias("sp500"))
     base = (
         keys.join(tmap, "source_key", "left")
-        .join(qcal, "quarter", "left")
+        .join(F.broadcast(qcal), "quarter", "left")  # one row per quarter of the time span
         .join(qclose, ["ticker", "quarter"], "left")
-        .join(idx, "qend", "left")
+        .join(F.broadcast(idx), "qend", "left")  # one row per trading day of the span
         .withColumn("sp500", F.when(F.col("ticker").isNotNull(), F.col("sp500")))
         .withColumn("year", F.year("date"))
     )

@@ -75,7 +75,7 @@ def price_grid(daily: DataFrame, calendar: DataFrame | None = None) -> DataFrame
         return daily.select("ticker", "date", "close").limit(0)
     tickers = daily.select("ticker").distinct()
     days = tickers.select("ticker", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"))
-    grid = days.join(calendar, "date", "inner")
+    grid = days.join(F.broadcast(calendar), "date", "inner")  # one row per day of the time span
     return grid.join(daily.select("ticker", "date", "close"), ["ticker", "date"], "left").select("ticker", "date", "close")
 
 
@@ -138,7 +138,7 @@ def quarter_end_closes(daily: DataFrame, calendar: DataFrame | None = None) -> D
     tickers = daily.select("ticker").distinct()
     grid = tickers.select(
         "ticker", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("qidx")
-    ).join(qcal, "qidx", "inner")
+    ).join(F.broadcast(qcal), "qidx", "inner")
     joined = grid.join(last_in_quarter, ["ticker", "qidx"], "left")
     return forward_fill(joined, "ticker", "qidx", ["close"]).select("ticker", "quarter", "qidx", "qend", "close")
 
@@ -147,7 +147,7 @@ def quarter_end_prices(daily: DataFrame, index_bars: DataFrame, calendar: DataFr
     """Quarter-end closes with the benchmark's adjusted and raw close on ``qend``."""
     q = quarter_end_closes(daily, calendar)
     idx = index_daily(index_bars).withColumnRenamed("bar_date", "qend")
-    return q.join(idx, "qend", "left").select("ticker", "quarter", "qend", "close", "sp500_adj", "sp500_close")
+    return q.join(F.broadcast(idx), "qend", "left").select("ticker", "quarter", "qend", "close", "sp500_adj", "sp500_close")
 
 
 # Prices are summed as decimals with 6 places: the sums are exact, so a window

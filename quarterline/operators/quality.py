@@ -91,26 +91,14 @@ def split_index_bars(index_bars: DataFrame):
     )
 
 
-def approx_distinct_tickers(quotes: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Per quarter: distinct tickers (as stored) and the exact row count.
+def distinct_tickers(quotes: DataFrame) -> DataFrame:
+    """Per quarter: distinct tickers (as stored) and the row count.
 
-    Every quarter gets a HyperLogLog++ estimate.  Quarters whose estimate is
-    below ``exact_below`` are then counted exactly from their distinct
-    (quarter, ticker) pairs, so small counts are never off by a collision,
-    while large quarters keep the bounded-memory sketch.
+    The feed is reduced once to one row per quarter and ticker, before the
+    shuffle, and both figures are exact.
     """
-    rows = quotes.select(quarter_label(utc_date("quoted_at")).alias("quarter"), "ticker")
-    est = rows.groupBy("quarter").agg(
-        F.approx_count_distinct("ticker", rsd).cast("long").alias("approx"), F.count(F.lit(1)).alias("n_rows")
-    )
-    small = est.where(F.col("approx") < exact_below).select("quarter")
-    exact = (
-        rows.join(F.broadcast(small), "quarter", "left_semi").distinct()
-        .groupBy("quarter").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "quarter", "left").select(
-        "quarter", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("n_tickers"), "n_rows"
-    )
+    pairs = quotes.groupBy(quarter_label(utc_date("quoted_at")).alias("quarter"), "ticker").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("quarter").agg(F.count("ticker").alias("n_tickers"), F.sum("n").alias("n_rows"))
 
 
 def symbol_map_conflicts(symbols: DataFrame) -> DataFrame:

@@ -66,7 +66,14 @@ class PanelRefresher:
         """Apply one batch unless the log shows it was applied; returns whether it ran."""
         if batch_id in self.applied():
             return False
+        # Which companies changed is seen by comparing closes before and after the merge.  A run that stopped in
+        # between has lost that difference, so all companies a batch can touch are noted first and used on replay.
+        noted = f"{self.dir}/started/{batch_id}"
         affected = []
+        if path_exists(self.spark, f"{noted}/_SUCCESS"):
+            affected.append(self.spark.read.schema("source_key string").parquet(noted))
+        else:
+            self._touchable(quotes, fundamentals).write.mode("overwrite").parquet(noted)
         if quotes is not None:
             affected.append(self._merge_quotes(quotes))
         if fundamentals is not None:
@@ -81,6 +88,20 @@ class PanelRefresher:
             f"{self.dir}/batches")
         return True
 
+    def _touchable(self, quotes: DataFrame | None, fundamentals: DataFrame | None) -> DataFrame:
+        """Every company whose panel rows can change with a batch."""
+        found = self.tmap.select("source_key").limit(0)
+        if fundamentals is not None:
+            found = found.unionByName(prepare_fundamentals(fundamentals).select("source_key"))
+        if quotes is not None:
+            found = found.unionByName(self.tmap.join(quotes.select("ticker").distinct(), "ticker", "left_semi").select("source_key"))
+            keys = self._read("keys")
+            if keys is not None:  # a new last trading day moves the quarter end of all companies
+                dates = quotes.select(quarter_label(utc_date("quoted_at")).alias("quarter")).distinct()
+                found = found.unionByName(keys.withColumn("quarter", quarter_label("date")).join(
+                    F.broadcast(dates), "quarter", "left_semi").select("source_key"))
+        return found.distinct()
+
     def _quarter_closes(self, tickers: DataFrame) -> DataFrame | None:
         daily = self._read("daily")
         cal = self._read("calendar")

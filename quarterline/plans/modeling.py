@@ -14,6 +14,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarterline.operators import features as FE
 from quarterline.operators import metrics as M
@@ -216,14 +217,16 @@ def backtest_runs_report(spark: SparkSession, data_dir: str, out_dir: str | None
         scored.write.mode("overwrite").parquet(f"{out_dir}/scored/run_id={run['run_id']}")
 
     ML.fit_many([lambda r=run: run_one(r) for run in runs])
-    scored = spark.read.parquet(f"{out_dir}/scored").where(F.col("run_id").isin([r["run_id"] for r in runs]))
+    stored = spark.read.parquet(f"{out_dir}/scored").schema
+    stored["run_id"].dataType = T.StringType()  # an id such as 001 is not a number
+    scored = spark.read.schema(stored).parquet(f"{out_dir}/scored").where(F.col("run_id").isin([r["run_id"] for r in runs]))
     costs = F.broadcast(t.backtest_runs.select(
         "run_id", F.col("initial_capital").alias("initial"), "increment", "fee", "tax"))
     periods = PF.period_picks(scored, keys=["run_id"])
     returns = PF.strategy_returns(periods, keys=["run_id"]).join(costs, "run_id", "inner")
     ledger = PF.portfolio_ledger(returns, keys=["run_id"])
     ledger.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/ledger")
-    perf = PF.annualized_performance(spark.read.parquet(f"{out_dir}/ledger"), keys=["run_id"])
+    perf = PF.annualized_performance(spark.read.schema(ledger.schema).parquet(f"{out_dir}/ledger"), keys=["run_id"])
     annual = perf.groupBy("run_id").agg(
         F.max(F.when(F.col("strategy") == "model", F.col("annual"))).alias("model_annual"),
         F.max(F.when(F.col("strategy") == "index", F.col("annual"))).alias("index_annual"),

@@ -61,7 +61,7 @@ def build_keystats(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ks = PanelInputs(spark, data_dir, threshold).keystats()
     ks = PN.cutoff_split(ks, cutoff)
     sinks.overwrite_parquet(ks, f"{out_dir}/keystats", partition_by=["in_sample"])
-    return spark.read.parquet(f"{out_dir}/keystats")
+    return spark.read.schema(ks.schema).parquet(f"{out_dir}/keystats")
 
 
 def training_labels(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:

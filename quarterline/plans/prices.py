@@ -61,9 +61,9 @@ def index_bar_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     return Q.index_bar_violations(bars)
 
 
-def approx_distinct_tickers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per quarter, an HyperLogLog++ estimate of distinct printing tickers and the exact row count."""
-    return Q.approx_distinct_tickers(Tables(spark, data_dir).quotes, rsd)
+def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how many distinct tickers printed prices, and the row count."""
+    return Q.distinct_tickers(Tables(spark, data_dir).quotes)
 
 
 def symbol_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

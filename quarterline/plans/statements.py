@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions import clean_number, has_grid, normalize_item, parse_scaled
+from quarterline.functions import clean_number, normalize_item, parse_scaled
 from quarterline.operators import statements as S
 from quarterline.session import work_dir
 from quarterline.sources import sinks
@@ -62,22 +62,21 @@ def group_tokens_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fundamentals_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  batch_id: str = "pages") -> DataFrame:
+                                  batch_id: str | None = None) -> DataFrame:
     """Stored pages -> fundamentals rows, with the crawl audit, per-company files and a table append.
 
-    Writes under ``out_dir``: ``audit`` (fetches without a grid, set aside),
+    Writes under ``out_dir``: ``audit`` (the status of every page fetch, and the
+    invalid and empty fetches, set aside),
     ``by_company`` (rows partitioned by source key) and ``statements`` (the
     statements table, created if absent, with this batch appended once).
     Returns the rows read back from ``by_company``.
     """
     out_dir = out_dir or work_dir(spark, "build_fundamentals_from_pages")
-    t = Tables(spark, data_dir)
-    pages = t.statement_pages
-    audit = S.page_status(t.symbols, pages)
-    no_grid = pages.where(~has_grid("html")).select("page_id", "source_key", "statement", "url", "fetched_at")
-    sinks.overwrite_parquet(audit, f"{out_dir}/audit/status")
-    sinks.overwrite_parquet(no_grid, f"{out_dir}/audit/empty_fetches")
-    rows = S.fundamentals_from_pages(pages)
+    pages = Tables(spark, data_dir).statement_pages
+    status = S.fetch_status(pages)
+    sinks.overwrite_parquet(status, f"{out_dir}/audit/status")
+    sinks.overwrite_parquet(status.where("status != 'success'"), f"{out_dir}/audit/set_aside")
+    rows = S.fundamentals_from_pages(pages.where(S.is_statement_url()))
     sinks.entity_partitioned_sink(rows, f"{out_dir}/by_company", "source_key", sort_within=["date"])
     stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/by_company")
     sinks.table_append(S.fundamentals_wide(stored), f"{out_dir}/statements", batch_id)

@@ -25,11 +25,12 @@ HISTORY_TABLE = T.StructType(
 )
 
 
-def load_fundamentals_batch(batch: DataFrame, table: str, batch_id: str) -> None:
+def load_fundamentals_batch(batch: DataFrame, table: str, batch_id: str | None = None) -> None:
     """Append one batch of statement rows to the table at ``table`` (created if absent).
 
     Keys are trimmed, the company key is split off the composite key and NaN
-    becomes null.  Loading the same ``batch_id`` again replaces its own rows.
+    becomes null.  Loading the same batch again replaces its own rows; without a
+    ``batch_id``, a batch is known by its content.
     """
     prep = FU.prepare_fundamentals(batch).select("source_key", "date", "date_ticker", *MEASURES)
     sinks.table_append(prep, table, batch_id)
@@ -42,16 +43,11 @@ def read_fundamentals_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def load_fundamentals_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            batch_id: str = "fundamentals") -> DataFrame:
-    """Load the fundamentals table as one batch into the statements table and read it back.
-
-    The load runs twice - as a restart after a stop would - to show that the
-    second run leaves the table unchanged.
-    """
+                            batch_id: str | None = None) -> DataFrame:
+    """Load the fundamentals table as one batch into the statements table and read it back."""
     out_dir = out_dir or work_dir(spark, "load_fundamentals_table")
     batch = Tables(spark, data_dir).fundamentals
-    for _ in range(2):
-        load_fundamentals_batch(batch, f"{out_dir}/statements", batch_id)
+    load_fundamentals_batch(batch, f"{out_dir}/statements", batch_id)
     return read_fundamentals_table(spark, f"{out_dir}/statements")
 
 

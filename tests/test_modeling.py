@@ -65,7 +65,7 @@ def test_stratified_folds_follow_sklearn_allocation(spark):
 
 def test_permuted_copies_permute_one_column(spark, planted):
     test = planted.limit(200)
-    copies = ML.permuted_copies(test, FEATS[:2], repeats=2, rows_per_bucket=50)
+    copies = ML.permuted_copies(test, FEATS[:2], repeats=2)
     assert copies.count() == 200 * 2 * 2
     orig = sorted(r["f0"] for r in test.select("f0").collect())
     for rep in range(2):

@@ -100,6 +100,36 @@ def test_load_fundamentals_is_idempotent(spark, sf001, tmp_path):
     assert first == second == len(brute.load(sf001, "fundamentals"))
 
 
+def test_different_loads_stay_side_by_side(spark, sf001, tmp_path):
+    from quarterline.sources.tables import Tables
+
+    rows = Tables(spark, sf001).fundamentals.limit(50).persist()
+    table = str(tmp_path / "statements")
+    for batch in (rows, rows.limit(20), rows):
+        STO.load_fundamentals_batch(batch, table)
+    assert STO.read_fundamentals_table(spark, table).count() == 70
+
+
+def test_interrupted_swap_is_finished_by_the_next_upsert(spark, tmp_path, monkeypatch):
+    from quarterline.streaming import upsert as U
+
+    table = str(tmp_path / "t")
+    rows = lambda *r: spark.createDataFrame(r, "k int, v int, p string")
+    merge = lambda df: df.groupBy("k", "p").max("v").select("k", F.col("max(v)").alias("v"), "p")
+    from pyspark.sql import functions as F
+    U.upsert_partitions(rows((1, 1, "a"), (2, 1, "b")), table, "p", merge)
+
+    def stops(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(U, "_swap_in", stops)
+        with pytest.raises(RuntimeError):
+            U.upsert_partitions(rows((3, 5, "a")), table, "p", merge)
+    U.upsert_partitions(rows((4, 1, "c")), table, "p", merge)
+    assert sorted(r.k for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
+
+
 def test_history_sink_replaces_only_present_companies(spark, sf01, tmp_path):
     from pyspark.sql import functions as F
 

@@ -86,7 +86,7 @@ def _path_places(path: tuple[str, ...]) -> np.ndarray:
 
 @lru_cache(maxsize=100_000)
 def _word_place(word: str) -> int:
-    return PATH_DIMS + crc32(word.encode("utf-8", "surrogatepass")) % WORD_DIMS
+    return crc32(word.encode("utf-8", "surrogatepass")) % WORD_DIMS
 
 
 def features(page: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
@@ -95,9 +95,7 @@ def features(page: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     for i, (path, text, linked) in enumerate(page):
         words = text.lower().split()
         x[i, _path_places(path)] = 1
-        share = 1 / len(words)
-        for w in words:
-            x[i, _word_place(w)] += share
+        x[i, PATH_DIMS:PATH_DIMS + WORD_DIMS] = np.bincount(list(map(_word_place, words)), minlength=WORD_DIMS) / len(words)
         x[i, -OTHER_DIMS:] = (np.log1p(len(words)) / 5, linked / len(text), text[-1] in ".!?", "©" in text, i == 0, 1)
     return x
 

@@ -22,7 +22,7 @@ from quarterline.llm.store import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 SPLIT_SPACES = SPLIT.removesuffix(r"|\s+") + r"|\s+(?!\S)|\s+"
 TWO_SPACES = re.compile(r"\s\s")
-END = 1
+END, END_MARK = 1, "<|endoftext|>"
 #: Examples that are packed together, on average.
 SHARD = 1024
 
@@ -32,15 +32,23 @@ def tokenizer(rank_file: str | None) -> Callable[[str], bytes]:
     """Byte-level BPE of a text, as little-endian 32-bit ids.
 
     ``rank_file`` lists the vocabulary in merge order, and defaults to the
-    50k-token one in the folder that TOKENIZER_DIR names.  Strings that look like
-    special tokens are ordinary text.
+    50k-token one in the folder that TOKENIZER_DIR names.  The end-of-text mark, if
+    a text spells it out, is the one id that follows the vocabulary.
     """
     import tiktoken
 
     with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    plain, spaced = (tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, SPLIT_SPACES))
-    return lambda text: np.asarray((spaced if TWO_SPACES.search(text) else plain).encode_ordinary(text), "<u4").tobytes()
+    plain, spaced = (tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)}) for p in (SPLIT, SPLIT_SPACES))
+
+    def encode(text: str) -> bytes:
+        if END_MARK in text:
+            ids = spaced.encode(text, allowed_special="all")
+        else:
+            ids = (spaced if TWO_SPACES.search(text) else plain).encode_ordinary(text)
+        return np.asarray(ids, "<u4").tobytes()
+
+    return encode
 
 
 def cut_into_examples(docs: DataFrame, most_tokens: int, rank_file: str | None, doc_id: str, text: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Score documents by prediction by partial matching, next to a unigram baseline.
 
-The model predicts each byte from the three before it.  A byte that never
-followed them costs an escape and is predicted from the last two instead, and so
+The model predicts each byte from the five before it.  A byte that never
+followed them costs an escape and is predicted from the last four instead, and so
 on.  After an escape, the bytes that the longer context knows are excluded, since
-they would not have needed one.  All of this depends on the context and the next
-byte alone, so the trained trie unfolds into one table of code lengths.
+they would not have needed one.  They are known to every shorter context too, so
+an exclusion only takes the longer context's share off the shorter one's counts.
 """
 
 from __future__ import annotations
@@ -19,94 +19,148 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.store import SPACE, stored
 
-#: The most frequent bytes have symbols of their own; 0 stands for the ends of a text and 63 for all other bytes.
-SYMBOLS, OTHER = 64, 63
-ORDER = 3
+#: Bytes of context.  A gram is a context with the byte after it, in the low bytes of a 64-bit number.
+ORDER = 5
+#: The trie keeps grams with at least this share of all training bytes, so it has five million for each length at most.
+COMMON = 1 / 5_000_000
+#: Bytes of text that are counted or scored at once.
+BLOCK = 1 << 22
 #: Words with more than this share of all training tokens are looked up in memory.  There are a million of them at most.
 FREQUENT = 1 / 1_000_000
 
 
-def symbol_table(byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbol of every byte, and what it costs to tell bytes apart that share one."""
-    symbols = np.full(256, OTHER, np.int32)
-    symbols[np.argsort(-byte_counts, kind="stable")[:OTHER - 1]] = np.arange(1, OTHER)
-    rest = np.where(symbols == OTHER, byte_counts + 1.0, 0.0)
-    return symbols, np.where(symbols == OTHER, np.log10(np.maximum(rest, 1) / rest.sum()), 0.0)
+def shortened(grams: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each gram."""
+    return grams & np.uint64((1 << 8 * length) - 1)
 
 
-def contexts(text: str | None, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of each byte with the three before it, for a lower-cased text and its end; and the bytes."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
-    s = np.zeros(len(data) + ORDER + 1, np.int32)
-    s[ORDER:-1] = symbols[data]
-    return ((s[:-3] << 18) | (s[1:-2] << 12) | (s[2:-1] << 6) | s[3:]), data
+def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The eight bytes up to each byte of the texts and to their ends, and the row at which each text starts.
 
-
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Log10 probability of every symbol after every context, from their counts.
-
-    An escape is as likely as the context has distinct symbols (method C).  The
-    probabilities of all symbols after a context add up to one.
+    Zeros stand before and after a text.
     """
-    levels = [counts.reshape((SYMBOLS,) * (ORDER + 1))]
-    for _ in range(ORDER):
-        levels.append(levels[-1].sum(0))
-    result = np.empty(levels[0].shape, np.float32)
-    for first in range(SYMBOLS):
-        result[first] = _unfold([levels[0][first], *levels[1:]])
-    return result.reshape(-1)
-
-
-def _unfold(levels: list[np.ndarray]) -> np.ndarray:
-    """Code lengths for all contexts with the same first symbol; ``levels`` are counts from the longest context to the shortest."""
-    shape = (SYMBOLS,) * ORDER
-    excluded = np.zeros(shape, bool)
-    reach = np.ones(shape[:-1] + (1,))
-    p = np.zeros(shape)
-    for counts in levels:
-        here = np.where(excluded, 0.0, counts)
-        known = here > 0
-        total, distinct = here.sum(-1, keepdims=True), known.sum(-1, keepdims=True)
-        after = excluded | known
-        # With no symbol left for shorter contexts there is nothing to escape to.
-        escapes = np.where(after.all(-1, keepdims=True), 0, distinct)
-        p += np.where(known, reach * here / np.maximum(total + escapes, 1), 0.0)
-        reach = np.where(total > 0, reach * escapes / np.maximum(total + escapes, 1), reach)
-        excluded = after
-    left = ~excluded
-    p += np.where(left, reach / np.maximum(left.sum(-1, keepdims=True), 1), 0.0)
-    return np.log10(p)
-
-
-def _count_contexts(symbols: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS ** (ORDER + 1), np.int64)
-        for batch in batches:
-            codes = [contexts(t.as_py(), symbols)[0] for t in batch.column(0)]
-            if codes:
-                found, n = np.unique(np.concatenate(codes), return_counts=True)
-                counts[found] += n
-        found = np.flatnonzero(counts)
-        for start in range(0, max(1, len(found)), 100_000):
-            part = found[start:start + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["code", "n"])
-    return run
-
-
-def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(256, np.int64)
+    data = b"".join(bytes(7) + t + b"\0" for t in texts)
+    last_eight = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+    sizes = np.array([len(t) + 1 for t in texts])
+    real = np.ones(len(last_eight), bool)
+    real[((sizes + 7).cumsum() - 7)[:-1, None] + np.arange(7)] = False
+    return last_eight[real].astype(np.uint64), sizes.cumsum() - sizes
+
+
+def in_blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in groups of about ``BLOCK`` bytes; a longer text is a group of its own."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > BLOCK:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
+class Places:
+    """Finds the rows of distinct numbers by open hashing, for many at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.bits = max(4, int(2 * len(keys)).bit_length())
+        self.row = np.full(1 << self.bits, -1, np.int32)
+        self.key = np.zeros(1 << self.bits, np.uint64)
+        left, slot = np.arange(len(keys), dtype=np.int32), self._slot(keys)
+        while len(left):
+            free = self.row[slot] < 0
+            self.row[slot[free]] = left[free]
+            open_ = self.row[slot] != left
+            left, slot = left[open_], (slot[open_] + 1) & ((1 << self.bits) - 1)
+        used = self.row >= 0
+        self.key[used] = keys[self.row[used]]
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, or -1."""
+        slot = self._slot(keys)
+        row = self.row[slot]
+        other = np.flatnonzero((row >= 0) & (self.key[slot] != keys))
+        while len(other):
+            slot[other] = (slot[other] + 1) & ((1 << self.bits) - 1)
+            row[other] = self.row[slot[other]]
+            other = other[(row[other] >= 0) & (self.key[slot[other]] != keys[other])]
+        return row
+
+
+class Trie:
+    """Byte contexts with the bytes that followed them.
+
+    ``levels`` has the grams of every length from one byte on, and their counts.
+    Whatever ends a gram of one length must end one of each shorter length.
+    """
+
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
+        self.levels = []
+        shorter = None
+        for length, (grams, counts) in enumerate(levels, 1):
+            order = np.argsort(grams)
+            grams, counts = grams[order], counts[order].astype(np.float64)
+            places = Places(grams)
+            contexts, first = np.unique(grams >> np.uint64(8), return_index=True)
+            add = lambda x: np.add.reduceat(x, first) if len(x) else x
+            # What the context's bytes count after the next shorter context, to be excluded there.
+            excluded = add(shorter[1][shorter[0].find(shortened(grams, length - 1))]) if length > 1 else np.zeros(len(contexts))
+            self.levels.append((places, counts, Places(contexts), add(counts), add(np.ones(len(grams))), excluded))
+            shorter = places, counts
+
+    def log_chances(self, grams: np.ndarray) -> np.ndarray:
+        """Log10 probability of each gram's last byte after the bytes before it.
+
+        An escape is as likely as the context has distinct bytes that are not
+        excluded (method C).  The probabilities of all bytes after a context add up to one.
+        """
+        result = np.zeros(len(grams))
+        todo, less, fewer = np.arange(len(grams)), np.zeros(len(grams)), np.zeros(len(grams))
+        for length in range(len(self.levels), 0, -1):
+            places, counts, contexts, totals, distinct, excluded = self.levels[length - 1]
+            here = shortened(grams, length)
+            context = contexts.find(here >> np.uint64(8))
+            known = np.flatnonzero(context >= 0)
+            row = np.full(len(grams), -1, np.int32)
+            row[known] = places.find(here[known])
+            at = context[known]
+            escapes = distinct[at] - fewer[known]
+            both = totals[at] - less[known] + escapes
+            share = np.where(row[known] >= 0, counts[row[known]], escapes)
+            # A context without new bytes has nothing to tell and is passed for free.
+            result[todo[known]] += np.log10(np.where(both > 0, share, 1) / np.where(both > 0, both, 1))
+            less[known], fewer[known] = excluded[at], distinct[at]
+            left = row < 0
+            grams, todo, less, fewer = grams[left], todo[left], less[left], fewer[left]
+        result[todo] -= np.log10(256 - fewer)
+        return result
+
+
+def _lowered(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass").lower()
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in batch.column(0):
-            counts += np.bincount(np.frombuffer((text.as_py() or "").encode("utf-8", "surrogatepass").lower(), np.uint8), minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(counts)], names=["code", "n"])
+        for texts in in_blocks([_lowered(t.as_py()) for t in batch.column(0)]):
+            grams, n = np.unique(shortened(grams_of(texts)[0], ORDER + 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
 
 
-def _dense(counts: DataFrame, size: int) -> np.ndarray:
-    """Counts by code as an array; there are ``size`` codes at most."""
-    rows = counts.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    dense = np.zeros(size, np.int64)
-    dense[rows["code"].to_numpy()] = rows["n"].to_numpy()
-    return dense
+def train(texts: DataFrame) -> Trie:
+    """Learn from a column of texts.  All of them are counted; only common grams reach the driver."""
+    longest = stored(texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    least = (longest.agg(F.sum("n")).first()[0] or 0) * COMMON
+    levels = []
+    for length in range(1, ORDER + 2):
+        counted = longest.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
+        rows = counted.filter(F.col("n") >= least).toArrow()
+        levels.append((rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy()))
+    return Trie(levels)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -136,20 +190,21 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     cost = lambda n: math.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
     frequent = {w: cost(n) for w, n in vocabulary.filter(F.col("n") > total * FREQUENT).collect()}
 
-    symbols, apart = symbol_table(_dense(training.select("text").mapInArrow(_count_bytes, "code long, n long"), 256))
-    counts = _dense(training.select("text").mapInArrow(_count_contexts(symbols), "code long, n long"), SYMBOLS ** (ORDER + 1))
-    model = docs.sparkSession.sparkContext.broadcast((frequent, code_lengths(counts)))
+    model = docs.sparkSession.sparkContext.broadcast((frequent, train(training.select("text"))))
     end_cost = cost(ends)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, lengths = model.value
+        known, trie = model.value
         for batch in batches:
+            texts = [_lowered(t.as_py()) for t in batch.column(1)]
+            scores: list[float] = []
+            for group in in_blocks(texts):
+                grams, starts = grams_of(group)
+                chances = [trie.log_chances(grams[at:at + BLOCK // 8]) for at in range(0, len(grams), BLOCK // 8)]
+                scores += np.add.reduceat(np.concatenate(chances), starts).tolist()
             found: list[tuple] = []
-            for t in batch.column(1):
-                text_ = t.as_py()
-                codes, data = contexts(text_, symbols)
-                score = float(lengths[codes].sum(dtype=np.float64) + apart[data].sum())
-                tokens = [w.decode("utf-8", "surrogatepass") for w in text_.encode("utf-8", "surrogatepass").lower().split()]
+            for text_, score in zip(texts, scores):
+                tokens = [w.decode("utf-8", "surrogatepass") for w in text_.split()]
                 costs = list(map(known.get, tokens))
                 rare = [w for w, c in zip(tokens, costs) if c is None]
                 found.append((len(tokens) + 1, len(tokens) - len(rare), math.fsum(c for c in costs if c is not None) + end_cost, score, rare))

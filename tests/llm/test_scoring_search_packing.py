@@ -22,8 +22,7 @@ def test_every_id_lies_in_one_piece(spark):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    texts = ["Plain words, it's 42.", "two  spaces\n\n and\tmore   x ", "", None, "größe 世界 <|endoftext|>", "long text " * 3000, "a" * 5000, " " * 3000]
+    texts = ["Plain words, it's 42.", "two  spaces\n\n and\tmore   x ", "", None, "größe 世界  <|endoftext|> x<|endoftext|>", "long text " * 3000, "a" * 5000, " " * 3000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(0, texts[0], 0)], "doc_id long, text string, length int")
     rows = pack_documents(docs, most_tokens=256).collect()
     ids = {i: [*reference.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
@@ -89,6 +88,42 @@ def test_scores_and_the_unigram_baseline(spark):
     assert ppm.score_documents(docs.limit(0)).count() == 0
 
 
+def plain_chance(texts: list[bytes], context: bytes, byte: int) -> float:
+    """Prediction by partial matching with explicit sets of excluded bytes."""
+    reach, excluded = 1.0, set()
+    for length in range(ppm.ORDER, -1, -1):
+        ending = context[len(context) - length:]
+        after = Counter(t[i + length] for t in texts for i in range(ppm.ORDER - length, len(t) - length) if t[i:i + length] == ending)
+        new = {b: n for b, n in after.items() if b not in excluded}
+        if new:
+            total = sum(new.values()) + len(new)
+            if byte in new:
+                return reach * new[byte] / total
+            reach *= len(new) / total
+        excluded |= set(new)
+    return reach / (256 - len(excluded))
+
+
+def test_byte_chances_equal_a_plain_model(spark):
+    texts = ["abracadabra", "a cab, a bar", "", None, "abra\0ça"]
+    trie = ppm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    padded = [bytes(ppm.ORDER) + (t or "").encode() + b"\0" for t in texts]
+    for context in (b"racad", b"zzabr", b"\0\0\0\0\0", b"xyzxy"):
+        grams = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
+        chances = 10 ** trie.log_chances(grams)
+        assert abs(chances.sum() - 1) < 1e-9
+        assert np.allclose(chances, [plain_chance(padded, context, b) for b in range(256)], rtol=1e-9)
+
+
+def test_byte_contexts_beat_word_counts_where_words_follow_each_other(spark):
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(["an", "er", "th", "in", "re", "ti"], rng.integers(1, 5))) for _ in range(3000)]
+    phrases = [" ".join(rng.choice(words, 3)) for _ in range(1000)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(phrases, 30))) for i in range(400)], "doc_id long, text string")
+    base, score = ppm.score_documents(docs).filter("held_out").agg(F.sum("base_score"), F.sum("score")).first()
+    assert score > base
+
+
 def test_rules_come_before_the_models(spark):
     urls = ["http://WWW.a.net/x", "https://m.example.net/en/1?q", "https://example.com/de", "https://example.com/de/2#t", "http://x.org/fr/1", "no url", None,
             "ftp://notexample.net", "http://good.example.com/en/1"] + [f"http://site{i}.example.com/en/{i}" for i in range(40)] + [f"http://casino-{i}.example.com/win/{i}" for i in range(8)]

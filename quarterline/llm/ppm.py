@@ -111,6 +111,10 @@ class Trie:
             excluded = add(shorter[1][shorter[0].find(shortened(grams, length - 1))]) if length > 1 else np.zeros(len(contexts))
             self.levels.append((places, counts, Places(contexts), add(counts), add(np.ones(len(grams))), excluded))
             shorter = places, counts
+        # The longest contexts exclude nothing, so what follows them has a fixed probability.
+        places, counts, contexts, totals, distinct, _ = self.levels[-1]
+        at = contexts.find(grams >> np.uint64(8))
+        self.longest = np.append(np.log10(counts / (totals[at] + distinct[at])), 0.0)
 
     def log_chances(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after the bytes before it.
@@ -118,8 +122,10 @@ class Trie:
         An escape is as likely as the context has distinct bytes that are not
         excluded (method C).  The probabilities of all bytes after a context add up to one.
         """
-        result = np.zeros(len(grams))
-        todo, less, fewer = np.arange(len(grams)), np.zeros(len(grams)), np.zeros(len(grams))
+        row = self.levels[-1][0].find(shortened(grams, len(self.levels)))
+        todo = np.flatnonzero(row < 0)
+        result = self.longest[row]
+        grams, less, fewer = grams[todo], np.zeros(len(todo)), np.zeros(len(todo))
         for length in range(len(self.levels), 0, -1):
             places, counts, contexts, totals, distinct, excluded = self.levels[length - 1]
             here = shortened(grams, length)
@@ -129,10 +135,10 @@ class Trie:
             row[known] = places.find(here[known])
             at = context[known]
             escapes = distinct[at] - fewer[known]
-            both = totals[at] - less[known] + escapes
+            total = totals[at] - less[known] + escapes
             share = np.where(row[known] >= 0, counts[row[known]], escapes)
             # A context without new bytes has nothing to tell and is passed for free.
-            result[todo[known]] += np.log10(np.where(both > 0, share, 1) / np.where(both > 0, both, 1))
+            result[todo[known]] += np.log10(np.where(total > 0, share, 1) / np.where(total > 0, total, 1))
             less[known], fewer[known] = excluded[at], distinct[at]
             left = row < 0
             grams, todo, less, fewer = grams[left], todo[left], less[left], fewer[left]

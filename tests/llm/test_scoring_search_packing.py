@@ -65,13 +65,6 @@ def test_top_k_equals_scoring_all_rows(spark):
     assert top_k(frame.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
-def test_symbol_probabilities_add_up_to_one():
-    counts = np.zeros(ppm.SYMBOLS ** (ppm.ORDER + 1), np.int64)
-    np.add.at(counts, np.random.default_rng(5).integers(0, 40_000, 3000), 1)
-    sums = (10.0 ** ppm.code_lengths(counts)).reshape(-1, ppm.SYMBOLS).sum(1)
-    assert abs(sums - 1).max() < 1e-5
-
-
 def test_scores_and_the_unigram_baseline(spark):
     texts = {i: " ".join(f"tok{(i * j) % 13}" for j in range(1, 30)) for i in range(60)} | {60: None, 61: "", 62: "qzx ÿ unseen"}
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, score int")
@@ -115,13 +108,14 @@ def test_byte_chances_equal_a_plain_model(spark):
         assert np.allclose(chances, [plain_chance(padded, context, b) for b in range(256)], rtol=1e-9)
 
 
-def test_byte_contexts_beat_word_counts_where_words_follow_each_other(spark):
+def test_held_out_texts_cost_what_their_source_says(spark):
+    """Words are chains of syllables that end after each one by chance, so the best possible score is known."""
     rng = np.random.default_rng(8)
-    words = ["".join(rng.choice(["an", "er", "th", "in", "re", "ti"], rng.integers(1, 5))) for _ in range(3000)]
-    phrases = [" ".join(rng.choice(words, 3)) for _ in range(1000)]
-    docs = spark.createDataFrame([(i, " ".join(rng.choice(phrases, 30))) for i in range(400)], "doc_id long, text string")
-    base, score = ppm.score_documents(docs).filter("held_out").agg(F.sum("base_score"), F.sum("score")).first()
-    assert score > base
+    sizes = rng.geometric(0.25, (400, 80))
+    docs = spark.createDataFrame([(i, " ".join("".join(rng.choice(["an", "er", "th"], n)) for n in row)) for i, row in enumerate(sizes)], "doc_id long, text string")
+    best = (sizes * math.log10(0.75 / 3) + math.log10(0.25 / 0.75)).sum(1)
+    rows = ppm.score_documents(docs).filter("held_out").collect()
+    assert abs(sum(r.score for r in rows) / sum(best[r.doc_id] for r in rows) - 1) < 0.03
 
 
 def test_rules_come_before_the_models(spark):

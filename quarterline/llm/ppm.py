@@ -10,14 +10,16 @@ an exclusion only takes the longer context's share off the shorter one's counts.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterline.llm.store import SPACE, stored
+from quarterline.llm.store import stored
 
 #: Bytes of context.  A gram is a context with the byte after it, in the low bytes of a 64-bit number.
 ORDER = 5
@@ -147,7 +149,7 @@ class Trie:
 
 
 def _lowered(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass").lower()
+    return (text or "").encode().lower()
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,6 +159,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in in_blocks([_lowered(t.as_py()) for t in batch.column(0)]):
+            counts = Counter(chain.from_iterable(map(bytes.split, texts)))
+            yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in counts], pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+
+
 def train(texts: DataFrame) -> Trie:
     """Learn from a column of texts.  All of them are counted; only common grams reach the driver."""
     longest = stored(texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
@@ -187,14 +196,12 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), held_out(F.col(doc_id)).alias("held_out"))
     training = rows.filter(~F.col("held_out"))
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    words = F.array_remove(F.split(F.translate("text", upper, upper.lower()), SPACE), "")
-    vocabulary = stored(training.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "vocabulary")
+    vocabulary = stored(training.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     ends = training.count()
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     cost = lambda n: math.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-    frequent = {w: cost(n) for w, n in vocabulary.filter(F.col("n") > total * FREQUENT).collect()}
+    frequent = {w.encode(): cost(n) for w, n in vocabulary.filter(F.col("n") > total * FREQUENT).collect()}
 
     model = docs.sparkSession.sparkContext.broadcast((frequent, train(training.select("text"))))
     end_cost = cost(ends)
@@ -210,9 +217,9 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 scores += np.add.reduceat(np.concatenate(chances), starts).tolist()
             found: list[tuple] = []
             for text_, score in zip(texts, scores):
-                tokens = [w.decode("utf-8", "surrogatepass") for w in text_.split()]
+                tokens = text_.split()
                 costs = list(map(known.get, tokens))
-                rare = [w for w, c in zip(tokens, costs) if c is None]
+                rare = [w.decode() for w, c in zip(tokens, costs) if c is None]
                 found.append((len(tokens) + 1, len(tokens) - len(rare), math.fsum(c for c in costs if c is not None) + end_cost, score, rare))
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*found) if found else [()] * 5, types)]

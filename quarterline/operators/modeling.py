@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterline.session import materialize as store
+from quarterline.session import materialize as store, work_dir
 
 SEED = 137
 MAX_DEPTH = 30  # deepest tree MLlib grows; stands in for "unlimited"
@@ -48,7 +48,7 @@ def forest(trees: int = 100, max_depth: int | None = None, min_leaf: float = 1.0
     """A random forest with square-root feature sampling and bootstrap rows.
 
     ``min_leaf`` >= 1 is a row count per leaf, below 1 a fraction of the
-    training weight.  MLlib has no minimum split size, and caps depth at 30.
+    training weight.  MLlib caps depth at 30.
     For trees deeper than 15 levels node ids are cached on the executors
     (checkpointed every 10 levels) instead of shipping every tree to every
     task; up to 1 GB of split statistics are gathered per pass.
@@ -72,10 +72,32 @@ def prepare(df: DataFrame, features: list[str], label: str = "label") -> DataFra
 
 
 def train_forest(train: DataFrame, features: list[str], trees: int = 100, max_depth: int | None = None,
-                 min_leaf: float = 1.0, seed: int = SEED, label: str = "label", partitions: int = PARTITIONS):
+                 min_leaf: float = 1.0, seed: int = SEED, label: str = "label", partitions: int = PARTITIONS, min_split: int = 2):
     """Fit a forest on ``train`` (already materialised or small) and return the model."""
     data = prepare(stable(train, partitions=partitions), features, label)
-    return forest(trees, max_depth, min_leaf, seed).fit(data)
+    return with_min_split(forest(trees, max_depth, min_leaf, seed).fit(data), min_split)
+
+
+def with_min_split(model: RandomForestClassificationModel, min_split: int) -> RandomForestClassificationModel:
+    """The forest that grows when nodes of fewer than ``min_split`` rows are not split.
+
+    MLlib has no such setting, but a node's split does not depend on what happens
+    below it.  So the model is saved, its small split nodes become leaves in the
+    node table, and it is loaded again.
+    """
+    if min_split <= 2 * max(1, model.getMinInstancesPerNode()):
+        return model  # both sides of any split hold enough rows already
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    folder = work_dir(spark, "min_split")
+    for name in ("grown", "cut"):
+        model.save(f"{folder}/{name}")
+    nodes = spark.read.parquet(f"{folder}/grown/data")
+    node = F.col("nodeData")
+    leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1)).withField("gain", F.lit(-1.0)).withField(
+        "split", F.struct(F.lit(-1).alias("featureIndex"), F.array().cast("array<double>").alias("leftCategoriesOrThreshold"),
+                          F.lit(-1).alias("numCategories")))
+    nodes.withColumn("nodeData", F.when(node["rawCount"] < min_split, leaf).otherwise(node)).write.mode("overwrite").parquet(f"{folder}/cut/data")
+    return RandomForestClassificationModel.load(f"{folder}/cut")
 
 
 def score(model, df: DataFrame, features: list[str]) -> DataFrame:

@@ -156,8 +156,8 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 3, parallelism:
                 out_dir: str | None = None) -> DataFrame:
     """3-fold cross-validated accuracy of every forest setting on the training quarters.
 
-    MLlib has no minimum split size, so settings that differ only in
-    ``min_split`` are fitted once and share a score; ties then fall to the
+    Settings that differ only in ``min_split`` are fitted once, without a
+    minimum split size, and share a score; ties then fall to the
     smaller depth, split, leaf and tree count.  The best setting is refitted
     on all training rows and saved.
     """
@@ -210,7 +210,8 @@ def backtest_runs_report(spark: SparkSession, data_dir: str, out_dir: str | None
         rows = FE.model_rows(ks, run["threshold"])
         split = ML.materialize(_run_split(rows, run))
         feats = list(run["features"]) or FE.FEATURES
-        model = ML.train_forest(split.where(~F.col("is_test")), feats, run["trees"], run["max_depth"], run["min_leaf"])
+        model = ML.train_forest(split.where(~F.col("is_test")), feats, run["trees"], run["max_depth"], run["min_leaf"],
+                                min_split=int(run["min_split"] or 2))
         scored = ML.score(model, split.where("is_test"), feats).select(
             F.lit(run["run_id"]).alias("run_id"), *SCORED_COLUMNS, "close_yoypc", "sp500_yoypc"
         )

@@ -85,3 +85,15 @@ def test_tree_summary_reads_saved_nodes(spark, planted, tmp_path):
     shares = out["share_false"] + out["share_true"]
     assert ((shares - 1).abs() < 1e-9).all()
     assert out[~out["is_leaf"]]["feature"].isin(FEATS).all()
+
+
+def test_small_nodes_are_not_split(spark, planted, tmp_path):
+    free = ML.train_forest(planted, FEATS, trees=5, max_depth=8)
+    model = ML.train_forest(planted, FEATS, trees=5, max_depth=8, min_split=60)
+    model.save(str(tmp_path / "model"))
+    nodes = {(r.tree, r.node): r for r in ML.tree_nodes(spark, str(tmp_path / "model")).collect()}
+    assert all(r.left < 0 or r.n_rows >= 60 for r in nodes.values())
+    assert any(r.left >= 0 for r in nodes.values()) and model.totalNumNodes < free.totalNumNodes
+    assert ML.with_min_split(free, 2) is free
+    scored = ML.score(model, planted, FEATS)
+    assert scored.agg(ML.accuracy(scored).alias("a")).first()["a"] > 0.9

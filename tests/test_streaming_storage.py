@@ -167,3 +167,24 @@ def test_incremental_panel_equals_full_build_after_each_batch(spark, sf001, tmp_
     assert not ref.apply(batch_id, q, f)
     full = PL.PanelInputs(spark, sf001).panel.toPandas()
     brute.assert_same(ref.panel().toPandas(), full, ["source_key", "date"])
+
+
+def test_later_grid_without_facts_clears_earlier_ones(spark, tmp_path):
+    """The pages are made up for the test."""
+    from quarterline.streaming import pages as SP
+
+    from quarterline.sources.schemas import STATEMENT_PAGES
+
+    grid = "<script>\nvar originalData = %s;\n</script>"
+    full = grid % '[{"field_name": "<a>Revenue</a>", "2019-12-31": "1.0"}]'
+    day = lambda month: pd.Timestamp(2020, month, 1).to_pydatetime()
+    pages = lambda *rows: SP.batch_facts(spark.createDataFrame([(i, "AB", "income", "u", day(i), html) for i, html in rows], STATEMENT_PAGES))
+    first, later = pages((1, full)), pages((2, grid % "[]"))
+    assert later.count() == 1
+    table = str(tmp_path / "facts")
+    fact = first.limit(1).selectExpr("source_key", "statement", "date'2019-12-31' as date", "'revenue' as item", "1.0D as value", "page_id", "fetched_at", "bucket")
+    stored = first.unionByName(fact)
+    SP.merge_facts(stored).write.parquet(table)
+    assert SP.read_statement_facts(spark, table).count() >= 1
+    SP.merge_facts(stored.unionByName(later)).write.mode("overwrite").parquet(table)
+    assert SP.read_statement_facts(spark, table).count() == 0

@@ -5,6 +5,10 @@ followed them costs an escape and is predicted from the last four instead, and s
 on.  After an escape, the bytes that the longer context knows are excluded, since
 they would not have needed one.  They are known to every shorter context too, so
 an exclusion only takes the longer context's share off the shorter one's counts.
+
+The model keeps every gram of the training texts.  Grams are dealt out over the
+tasks by the context that they share, so that each task has whole contexts, and
+their probabilities are stored.  Common ones are looked up in memory, all others by a join.
 """
 
 from __future__ import annotations
@@ -23,7 +27,9 @@ from quarterline.llm.store import stored
 
 #: Bytes of context.  A gram is a context with the byte after it, in the low bytes of a 64-bit number.
 ORDER = 5
-#: The trie keeps grams with at least this share of all training bytes, so it has five million for each length at most.
+#: Grams of up to so many bytes are known to every task, longer ones only to the task that has their context.
+SHARED = 3
+#: Grams with at least this share of all bytes are looked up in memory.  There are five million of them at most.
 COMMON = 1 / 5_000_000
 #: Bytes of text that are counted or scored at once.
 BLOCK = 1 << 22
@@ -154,9 +160,12 @@ def _lowered(text: str | None) -> bytes:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in in_blocks([_lowered(t.as_py()) for t in batch.column(0)]):
-            grams, n = np.unique(shortened(grams_of(texts)[0], ORDER + 1), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
+        texts: dict[bool, list[bytes]] = {False: [], True: []}
+        for text, held in zip(*batch.columns):
+            texts[held.as_py()].append(_lowered(text.as_py()))
+        for held, group in ((h, g) for h, t in texts.items() for g in in_blocks(t)):
+            grams, seen = np.unique(shortened(grams_of(group)[0], ORDER + 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(seen), pa.array(seen * (not held))], names=["gram", "seen", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,16 +175,43 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in counts], pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
 
-def train(texts: DataFrame) -> Trie:
-    """Learn from a column of texts.  All of them are counted; only common grams reach the driver."""
-    longest = stored(texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    least = (longest.agg(F.sum("n")).first()[0] or 0) * COMMON
-    levels = []
-    for length in range(1, ORDER + 2):
-        counted = longest.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        rows = counted.filter(F.col("n") >= least).toArrow()
-        levels.append((rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy()))
-    return Trie(levels)
+def count_grams(texts: DataFrame) -> DataFrame:
+    """Every gram of the texts, how often it was seen, and how often (n) in those that are not held out.
+
+    The columns are the text and whether it is held out.
+    """
+    return texts.mapInArrow(_count_grams, "gram long, seen long, n long").groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("n").alias("n"))
+
+
+def _totals(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, at = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct))
+
+
+def gram_chances(counts: DataFrame) -> DataFrame:
+    """Log10 probability of each gram's last byte after the bytes before it, for the rows of ``count_grams``.
+
+    The model learns from all grams with a count, and the others are predicted from it.
+    """
+    short = F.col("gram").bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    rows = counts.filter("n > 0").groupBy(short.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    grams, n = rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+    shared = counts.sparkSession.sparkContext.broadcast([_totals(shortened(grams, length), n) for length in range(1, SHARED + 1)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = [[c.to_numpy() for c in batch.columns] for batch in batches]
+        if not part:
+            return
+        grams, seen, n = map(np.concatenate, zip(*part))
+        grams, known = grams.astype(np.uint64), n > 0
+        longer = [_totals(shortened(grams[known], length), n[known]) for length in range(SHARED + 1, ORDER + 2)]
+        trie = Trie(shared.value + longer)
+        for at in range(0, len(grams), BLOCK // 8):
+            some = slice(at, at + BLOCK // 8)
+            yield pa.RecordBatch.from_arrays([pa.array(grams[some].astype(np.int64)), pa.array(seen[some]), pa.array(trie.log_chances(grams[some]))], names=["gram", "seen", "chance"])
+
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return counts.select("gram", "seen", "n").repartition(context).mapInArrow(run, "gram long, seen long, chance double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -203,18 +239,27 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     cost = lambda n: math.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
     frequent = {w.encode(): cost(n) for w, n in vocabulary.filter(F.col("n") > total * FREQUENT).collect()}
 
-    model = docs.sparkSession.sparkContext.broadcast((frequent, train(training.select("text"))))
+    chances = stored(gram_chances(stored(count_grams(rows.select("text", "held_out")), "grams")), "gram-chances")
+    least = (chances.agg(F.sum("seen")).first()[0] or 0) * COMMON
+    common = chances.filter(F.col("seen") >= least).select("gram", "chance").toArrow()
+    model = docs.sparkSession.sparkContext.broadcast((frequent, Places(common["gram"].to_numpy().astype(np.uint64)), np.append(common["chance"].to_numpy(), 0.0)))
     end_cost = cost(ends)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, trie = model.value
+        known, places, log_chances = model.value
         for batch in batches:
             texts = [_lowered(t.as_py()) for t in batch.column(1)]
             scores: list[float] = []
+            others, ends_at = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
             for group in in_blocks(texts):
                 grams, starts = grams_of(group)
-                chances = [trie.log_chances(grams[at:at + BLOCK // 8]) for at in range(0, len(grams), BLOCK // 8)]
-                scores += np.add.reduceat(np.concatenate(chances), starts).tolist()
+                grams = shortened(grams, ORDER + 1)
+                place = places.find(grams)
+                scores += np.add.reduceat(log_chances[place], starts).tolist()
+                other = np.flatnonzero(place < 0)
+                others.append(grams[other])
+                ends_at.append(ends_at[-1][-1] + np.searchsorted(other, np.append(starts[1:], len(grams))))
+            rare_grams = pa.ListArray.from_arrays(pa.array(np.concatenate(ends_at), pa.int32()), pa.array(np.concatenate(others).astype(np.int64)))
             found: list[tuple] = []
             for text_, score in zip(texts, scores):
                 tokens = text_.split()
@@ -223,17 +268,21 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 found.append((len(tokens) + 1, len(tokens) - len(rare), math.fsum(c for c in costs if c is not None) + end_cost, score, rare))
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*found) if found else [()] * 5, types)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], names=["id", "held_out", "n_tokens", "n_known", "known_score", "score", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns, rare_grams], names=["id", "held_out", "n_tokens", "n_known", "known_score", "common_score", "rare", "rare_grams"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     scored = stored(rows.select("id", "text", "held_out").mapInArrow(
-        run, f"id {kind}, held_out boolean, n_tokens long, n_known long, known_score double, score double, rare array<string>"), "scored")
+        run, f"id {kind}, held_out boolean, n_tokens long, n_known long, known_score double, common_score double, rare array<string>, rare_grams array<long>"), "scored")
     scored = scored.withColumn("row", F.monotonically_increasing_id())
-    rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
     chance = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1))
-    rare = rare.groupBy("row").agg(F.sum(F.log10(chance)).alias("rare_score"), F.count("n").alias("rare_known"))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    words = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left").select(
+        "row", F.log10(chance).alias("base"), F.col("n").isNotNull().cast("long").alias("known"), F.lit(0.0).alias("chance"))
+    grams = scored.select("row", F.explode("rare_grams").alias("gram")).join(chances.filter(F.col("seen") < least), "gram").select(
+        "row", F.lit(0.0), F.lit(0).cast("long"), "chance")
+    rare = words.union(grams).groupBy("row").agg(F.sum("base").alias("rare_base"), F.sum("known").alias("rare_known"), F.sum("chance").alias("rare_score"))
+    return scored.drop("rare", "rare_grams").join(rare, "row", "left").select(
         F.col("id").alias(doc_id), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("known_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("known_score") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))

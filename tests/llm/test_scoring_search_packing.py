@@ -99,15 +99,29 @@ def plain_chance(texts: list[bytes], context: bytes, byte: int) -> float:
 
 def test_byte_chances_equal_a_plain_model(spark):
     texts = ["abracadabra", "a cab, a bar", "", None, "abra\0ça"]
-    trie = ppm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    counts = ppm.count_grams(spark.createDataFrame([(t, False) for t in texts], "text string, held_out boolean"))
     padded = [bytes(ppm.ORDER) + (t or "").encode() + b"\0" for t in texts]
-    for context in (b"racad", b"zzabr", b"\0\0\0\0\0", b"xyzxy"):
-        grams = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        chances = 10 ** trie.log_chances(grams)
+    contexts = (b"racad", b"zzabr", b"\0\0\0\0\0", b"xyzxy")
+    asked = spark.createDataFrame([(int.from_bytes(c + bytes([b]), "big"), 0, 0) for c in contexts for b in range(256)], counts.schema)
+    found = {r.gram: r.chance for r in ppm.gram_chances(counts.union(asked).groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("n").alias("n"))).collect()}
+    for context in contexts:
+        chances = 10 ** np.array([found[int.from_bytes(context + bytes([b]), "big")] for b in range(256)])
         assert abs(chances.sum() - 1) < 1e-9
         assert np.allclose(chances, [plain_chance(padded, context, b) for b in range(256)], rtol=1e-9)
 
 
+def test_rare_grams_count_like_common_ones(spark, monkeypatch):
+    texts = {i: " ".join(f"{(i * j) % 7}x{(i + j) % 11}" for j in range(6)) for i in range(25)} | {25: "", 26: None, 27: "new é"}
+    held = {i for i in texts if zlib.crc32(str(i).encode()) % 5 == 1}
+    padded = {i: bytes(ppm.ORDER) + (t or "").encode() + b"\0" for i, t in texts.items()}
+    training = [t for i, t in padded.items() if i not in held]
+    monkeypatch.setattr(ppm, "COMMON", 1 / 100)
+    scores = {r.doc_id: r.score for r in ppm.score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert held and set(scores) == set(texts)
+    for i, t in padded.items():
+        assert math.isclose(scores[i], sum(math.log10(plain_chance(training, t[k - ppm.ORDER:k], t[k])) for k in range(ppm.ORDER, len(t))), rel_tol=1e-9)
+
+
 def test_held_out_texts_cost_what_their_source_says(spark):
     """Words are chains of syllables that end after each one by chance, so the best possible score is known."""
     rng = np.random.default_rng(8)

@@ -1,90 +1,87 @@
-"""Removal of multi-line passages that the corpus repeats, by content-defined chunks of lines."""
+"""Removal of passages that the corpus repeats, found by digests of neighbouring lines."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterline.llm.store import stored
 
-#: Lines per rolling hash, and the words that make a line a chunk of its own.
-WINDOW, LONG_LINE = 2, 50
-MULTIPLIER, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
+#: The words that make a line a passage of its own.
+LONG_LINE = 50
 
 
-def chunk_bounds(lines: list[str]) -> list[int]:
-    """The line numbers at which chunks end.
+def passages(lines: list[str]) -> list[tuple[int, int]]:
+    """First line and end of every passage that is looked up in the corpus.
 
-    A boundary follows a line when the rolling hash of the last ``WINDOW`` lines
-    there is larger than at the lines before and after.  So chunks have two lines
-    or more, three on average, and text inserted elsewhere does not move their
-    boundaries.  A line of ``LONG_LINE`` words or more is a chunk of its own.
+    These are each line with the next one, blank lines between them included, and
+    each line of ``LONG_LINE`` words or more alone.  Nothing around a passage has
+    a say in it, and a longer repeated passage is covered by its pairs of lines.
     """
-    hashes = [xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines]
-    rolling = []
-    for i in range(len(lines)):
-        value = 0
-        for h in hashes[max(0, i + 1 - WINDOW):i + 1]:
-            value = (value * MULTIPLIER + h) & MASK
-        rolling.append(value)
-    ends = {i + 1 for i in range(1, len(lines) - 1) if rolling[i - 1] < rolling[i] > rolling[i + 1]}
-    for i, line in enumerate(lines):
-        if len(line) >= 2 * LONG_LINE - 1 and len(line.split()) >= LONG_LINE:
-            ends |= {i, i + 1}
-    return sorted((ends | {len(lines)}) - {0})
-
-
-def _chunks(with_text: bool):
-    """Chunks of two lines or more, and long lines; single short lines are left out."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: dict[str, list] = {name: [] for name in ("id", "text_hash", "chunk", "first", "last", "again", "passage")}
-            for doc, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
-                lines, start, seen = (text or "").split("\n"), 0, set()
-                for end in chunk_bounds(lines):
-                    passage = "\n".join(lines[start:end])
-                    if (end - start > 1 or len(passage.split()) >= LONG_LINE) and not passage.isspace():
-                        chunk = xxhash.xxh64_intdigest(passage.encode("utf-8", "surrogatepass")) - (1 << 63)
-                        for name, value in zip(rows, (doc, text_hash, chunk, start, end, chunk in seen, passage)):
-                            rows[name].append(value)
-                        seen.add(chunk)
-                    start = end
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.string())
-            columns = {name: pa.array(values, kind) for (name, values), kind in zip(rows.items(), types)}
-            names = ("id", "chunk", "passage") if with_text else tuple(rows)[:-1]
-            yield pa.RecordBatch.from_arrays([columns[n] for n in names], names=list(names))
-    return run
+    full = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    alone = [(i, i + 1) for i in full if len(lines[i]) >= 2 * LONG_LINE - 1 and len(lines[i].split()) >= LONG_LINE]
+    return sorted([*((a, b + 1) for a, b in zip(full, full[1:])), *alone])
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where passages stand, with the blank lines after them.  ``again`` marks those that the text already had, further up."""
+    for batch in batches:
+        rows: dict[str, list] = {name: [] for name in ("id", "text_hash", "passage", "first", "last", "again")}
+        for doc, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
+            lines, seen = (text or "").split("\n"), {}
+            blank_to, after = [0] * len(lines), len(lines)
+            for i in range(len(lines) - 1, -1, -1):
+                blank_to[i] = after
+                after = i if lines[i] and not lines[i].isspace() else after
+            for first, end in passages(lines):
+                digest = blake2b("\n".join(lines[first:end]).encode(), digest_size=16).digest()
+                again = first >= seen.setdefault(digest, end)
+                for name, value in zip(rows, (doc, text_hash, digest, 0 if first == after else first, blank_to[end - 1], again)):
+                    rows[name].append(value)
+        types = (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(rows.values(), types)], names=list(rows))
+
+
+def _without(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
+    """The texts without the lines of their cuts, which may overlap."""
+    def cut(text: str | None, first: np.ndarray, last: np.ndarray) -> str | None:
+        if text is None:
+            return None
+        lines = text.split("\n")
+        depth = np.bincount(first, minlength=len(lines) + 1) - np.bincount(last, minlength=len(lines) + 1)
+        return "\n".join(line for line, inside in zip(lines, depth.cumsum().tolist()) if not inside)
+
+    return pd.Series([cut(*row) for row in zip(texts, firsts, lasts)], dtype=object)
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut out passages that an earlier document, or the document itself, already has.
 
-    Every passage stays where it occurs first: in the document with the smallest
-    id, at its first place there.  Passages are grouped by hash and bytes; where
-    one hash stands for different passages, all of them are left alone.  Returns
-    the input's rows and columns with the shorter text; a document that consists
-    of repeated passages is left with an empty one, and null texts stay null.
-    Rows that repeat an id count as the same document, and rows without an id
-    come last and do not displace each other.
+    A passage has two lines or more, or one of ``LONG_LINE`` words.  It stays where
+    it occurs first: in the document with the smallest id, at its first place
+    there.  Equal passages are those with equal 128-bit BLAKE2 digests of their
+    bytes.  Returns the input's rows and columns with the shorter text; a document
+    that consists of repeated passages is left with an empty one, and null texts
+    stay null.  Rows that repeat an id count as the same document, and rows
+    without an id come last and do not displace each other.
     """
     no_id = F.lit(2**63 - 1)
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.coalesce(F.col(doc_id).cast("long"), no_id).alias("_id"),
                        F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
-    texts = rows.select("_id", "_hash", "_text")
-    passages = (texts.mapInArrow(_chunks(True), "id long, chunk long, passage string")
-                .groupBy("chunk", "passage").agg(F.count("*").alias("n"), F.min("id").alias("keeper")))
-    repeated = (passages.groupBy("chunk").agg(F.count("*").alias("variants"), F.sum("n").alias("n"), F.min("keeper").alias("keeper"))
-                .filter("variants = 1 and n > 1").select("chunk", "keeper"))
-    places = texts.mapInArrow(_chunks(False), "id long, text_hash long, chunk long, first int, last int, again boolean")
-    surplus = (places.join(stored(repeated, "repeated-passages"), "chunk").filter("again or id != keeper")
+    places = stored(rows.select("_id", "_hash", "_text").mapInArrow(
+        _places, "id long, text_hash long, passage binary, first int, last int, again boolean"), "passages")
+    repeated = places.groupBy("passage").agg(F.count("*").alias("n"), F.min("id").alias("keeper")).filter("n > 1").select("passage", "keeper")
+    surplus = (places.join(stored(repeated, "repeated-passages"), "passage").filter("again or id != keeper")
                .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
                .agg(F.collect_set(F.struct("first", "last")).alias("_cuts")))
-    inside = lambda i: F.exists("_cuts", lambda c: (i >= c["first"]) & (i < c["last"]))
-    left = F.when(F.col("_cuts").isNull(), F.col("_text")).otherwise(
-        F.array_join(F.filter(F.split("_text", "\n"), lambda line, i: ~inside(i)), "\n"))
-    joined = rows.join(surplus, ["_id", "_hash"], "left").withColumn("_left", left)
+    joined = rows.join(surplus, ["_id", "_hash"], "left")
+    # Texts without cuts need not leave the JVM.
+    shorter = F.pandas_udf(_without, "string")(F.when(F.col("_cuts").isNotNull(), F.col("_text")), F.col("_cuts.first"), F.col("_cuts.last"))
+    joined = joined.withColumn("_left", F.coalesce(shorter, F.col("_text")))
     return joined.select(*(F.col("_left").alias(text) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from quarterline.llm.line_chunks import chunk_bounds, remove_repeated_passages
+from quarterline.llm.line_chunks import passages, remove_repeated_passages
 from quarterline.llm.mixing import mix, mixed_documents, share_out
 from quarterline.llm.quality import keep_good, score_quality
 
@@ -45,11 +45,24 @@ def test_votes_reject_junk_and_keep_prose(spark):
     assert keep_good(docs.limit(0)).count() == 0
 
 
-def test_boundaries_do_not_move_with_text_before_them():
+def test_passages_do_not_move_with_text_before_them():
     lines = [prose(i, 8) for i in range(60)]
-    plain, shifted = set(chunk_bounds(lines)), {b - 3 for b in chunk_bounds(["new", "lines", "here", *lines])}
-    assert {b for b in plain if b > 3} == {b for b in shifted if b > 3}
-    assert max(plain) == 60 and len(plain) > 10
+    plain, shifted = set(passages(lines)), {(a - 3, b - 3) for a, b in passages(["new", "lines", "here", *lines])}
+    assert plain == {(a, b) for a, b in shifted if a >= 0}
+    assert max(b for _, b in plain) == 60 and len(plain) > 10
+
+
+def test_short_shared_passages_go_whole(spark):
+    texts, expected = [], []
+    for n in range(2, 7):
+        block = "\n".join(prose(1000 * n + i, 60 // n + 1) for i in range(n))
+        around = [[prose(100 * n + 10 * k + i, 9) for i in range(4)] for k in range(2)]
+        texts += ["\n".join([*a[:2], block, *a[2:]]) for a in around]
+        expected += [texts[-2], "\n".join(around[1])]
+    texts += ["a b\n\nc d\n\nother", "\na b\n\nc d\n\n", "p\nq\np\nq\np\nq", "r\nr\nr"]
+    expected += ["a b\n\nc d\n\nother", "", "p\nq", "r\nr\nr"]
+    left = {r.doc_id: r.text for r in remove_repeated_passages(docs_of(spark, texts)).collect()}
+    assert [left[i] for i in range(len(texts))] == expected
 
 
 def test_shared_passages_stay_once(spark):

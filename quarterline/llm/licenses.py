@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
 SIMILARITY = 0.6
+#: For words taken out of a longer text.  They were not set apart by their author, so they must be nearly the template's.
+SIMILARITY_WITHIN = 0.9
+#: Words of a text that are compared at once.
+BLOCK = 1 << 15
 
 
 def terms(text: str) -> Counter:
@@ -61,6 +66,15 @@ class Matcher:
             norm = math.sqrt(sum((n * self.idf[w]) ** 2 for w, n in counts.items()))
             for w, n in counts.items():
                 self.weights[w].append((k, n * self.idf[w] / norm))
+        self.lengths = np.array([len(TERM.findall(t.lower())) for texts in templates.values() for t in texts], np.int64)
+        self.number = {w: i for i, w in enumerate(vocabulary, 1)}
+        # What one occurrence of a word adds to the product with each template, and to the square of a passage's length.
+        self.adds = np.zeros((len(vocabulary) + 1, len(self.names)))
+        self.squares = np.full(len(vocabulary) + 1, self.strange**2)
+        for w, i in self.number.items():
+            self.squares[i] = self.idf[w] ** 2
+            for k, y in self.weights[w]:
+                self.adds[i, k] = self.idf[w] * y
 
     def best(self, passage: str) -> tuple[float, str | None]:
         """Highest cosine and its licence; of equals the first template wins."""
@@ -76,12 +90,41 @@ class Matcher:
         return (top / math.sqrt(norm), self.names[products.index(top)]) if top else (0.0, None)
 
 
+    def best_within(self, text: str, least: float) -> tuple[float, str | None]:
+        """Highest cosine above ``least`` of as many words in a row as a template has, wherever lines break.
+
+        Repeated words lengthen a passage more than sums over its words say, so
+        the sums give an upper bound.  Passages are compared in the order of
+        their bounds, until none can be better than the best.
+        """
+        words = TERM.findall(text.lower())
+        numbers = np.fromiter((self.number.get(w, 0) for w in words), np.int64, len(words))
+        found, longest = (least, None), int(self.lengths.max(initial=0))
+        for start in range(0, len(words), BLOCK):
+            part = numbers[start:start + BLOCK + longest]
+            if not part.any():
+                continue
+            products = np.concatenate([np.zeros((1, len(self.names))), self.adds[part].cumsum(0)])
+            squares = np.append(0.0, self.squares[part].cumsum())
+            first = np.arange(min(BLOCK, len(part)))
+            for k, length in enumerate(self.lengths):
+                end = np.minimum(first + length, len(part))
+                bound = (products[end, k] - products[first, k]) / np.sqrt(squares[end] - squares[first])
+                likely = np.flatnonzero(bound > found[0])
+                for i in likely[np.argsort(-bound[likely], kind="stable")]:
+                    if bound[i] <= found[0] + 1e-9:
+                        break
+                    found = max(found, self.best(" ".join(words[start + i:start + end[i]])), key=lambda m: m[0])
+        return found if found[1] else (0.0, None)
+
+
 def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, similarity: float = SIMILARITY,
                   file_id: str = "doc_id", path: str = "path", text: str = "text") -> DataFrame:
     """The licence that applies to every file.
 
-    Every line of a text is compared with the templates, so that a notice counts
-    wherever it stands.  A file with a notice has that licence.  The others take
+    Every line of a text is compared with the templates, and so are as many words
+    in a row as each template has, so that a notice counts wherever it stands: on
+    a line of its own, within a longer one or wrapped over several.  A file with a notice has that licence.  The others take
     the licence of the nearest directory, their own or one above, that has a
     licence file with a recognised text.  Of several notices or licence files, the
     most similar counts, ties to the first name.
@@ -98,8 +141,12 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEM
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [max((matcher.best(line) for line in (t.as_py() or "").split("\n")), key=lambda m: m[0]) for t in batch.column(2)]
-            good = [(s, name) if s >= similarity else (None, None) for s, name in found]
+            good = []
+            for text_ in ((t.as_py() or "") for t in batch.column(2)):
+                line = max(map(matcher.best, text_.split("\n")), key=lambda m: m[0])
+                line = line if line[0] >= similarity else (0.0, None)
+                found = max(line, matcher.best_within(text_, max(line[0], similarity, SIMILARITY_WITHIN)), key=lambda m: m[0])
+                good.append(found if found[1] else (None, None))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([g[0] for g in good], pa.float64()), pa.array([g[1] for g in good], pa.string())],
                                              names=["id", "path", "similarity", "license"])
 

@@ -164,3 +164,11 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     assert found == {1: ("MIT", "own"), 2: ("Apache-2.0", "inherited"), 3: ("Apache-2.0", "own"), 4: ("GPL-3.0", "own"), 5: ("Apache-2.0", "inherited"),
                      6: (None, None), 7: (None, None), 8: ("MIT", "inherited")}
     assert scan_licenses(frame.limit(0)).count() == 0
+
+
+def test_notices_within_long_lines_and_over_several(spark):
+    other = " ".join(f"name{i}" for i in range(60))
+    wrapped = "# Licensed under\n# the Apache\n# License,\n# Version 2.0.\n"
+    texts = [f"{other} Released under the MIT License. {other}", f"{other}\n{wrapped}{other}", f"{other} released under a new name {other}", wrapped]
+    frame = spark.createDataFrame([(i, f"{i}.js", t) for i, t in enumerate(texts)], "doc_id long, path string, text string")
+    assert {r.doc_id: r.license for r in scan_licenses(frame).collect()} == {0: "MIT", 1: "Apache-2.0", 2: None, 3: "Apache-2.0"}

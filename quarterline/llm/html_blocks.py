@@ -14,10 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comments, elements whose content is no page text, tags and declarations.
+#: Elements whose content is no page text, with their end tags.
+HIDDEN_TEXT = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style template noscript title textarea iframe svg select".split()}
+#: Those that hide nothing if they are never closed.
+CLOSED_ONLY = frozenset(("svg", "select"))
+#: Comments, tags, declarations and a hidden element's tag that the page's end cuts off.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|textarea|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>"""
+    rf"""|<(?:{"|".join(HIDDEN_TEXT)})(?=[\s/])[^>]*\Z""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -48,31 +52,42 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         parts.clear()
         linked = 0
 
-    in_link = 0
-    for m in MARKUP.finditer(html):
+    in_link, never_closed = 0, set()
+    while m := MARKUP.search(html, at):
         piece = html[at:m.start()]
         at = m.end()
         parts.append(piece)
         linked += len(piece) if in_link else 0
-        tag = (m[3] or "").lower()
+        tag = (m[2] or "").lower()
         if not tag:
             continue
+        if tag in HIDDEN_TEXT and not m[1]:
+            if tag in never_closed or tag == "svg" and m[3].endswith("/"):
+                continue
+            end = HIDDEN_TEXT[tag].search(html, at)
+            if end:
+                at = end.end()
+            elif tag in CLOSED_ONLY:
+                never_closed.add(tag)
+            else:
+                at = len(html)
+            continue
         if tag == "a":
-            in_link = int(not m[2])
+            in_link = int(not m[1])
         if tag == "br":
             parts.append(" ")
         if tag in INLINE or tag == "br":
             continue
         flush()
         in_link = 0
-        if m[2]:
+        if m[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
                 del stack[depth:]
         elif tag not in VOID:
             if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
                 stack.pop()
-            words = NAME.findall(" ".join(a or b or c for a, b, c in ATTRIBUTE.findall(m[4] or "")).lower())
+            words = NAME.findall(" ".join(a or b or c for a, b, c in ATTRIBUTE.findall(m[3] or "")).lower())
             stack.append((tag, ("<" + tag, *words)))
     parts.append(html[at:])
     flush()

@@ -145,6 +145,15 @@ def test_rules_come_before_the_models(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_hidden_elements_end_where_they_should():
+    after = "<p>The article.</p>"
+    for start in ("<svg viewBox='0 0 1 1'/>", "<svg/>", "<select><option>", "<svg>", "<title-bar>", "<title>x</title>", "<svg><text>x</text></svg>", "<select name=a><option>x</select>"):
+        assert [b[1] for b in blocks(start + after)] == ["The article."], start
+    for start in ("<script>", "<style>", "<title>"):
+        assert blocks(start + after) == []
+    assert blocks("<script src='x") == []
+
+
 def test_page_texts(spark):
     page = ("<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><ul><li><a href='/'>Home</a><li><a href='/b'>News</a></ul></nav>"
             "<div class='cookie-notice'>We use cookies on this site.</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n part.<br>More text here.<!-- x --><p>Second one, that ends.</article>"

@@ -73,6 +73,16 @@ def _linked(prints: DataFrame) -> DataFrame:
     return groups.join(merged, "root", "left").select("print", F.coalesce("top", "root").alias("root"))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame:
+    """Id, text hash, fingerprint (``print``), group (``root``) and ``component_id`` of every row."""
+    simhash = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
+    marked = stored(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), simhash(F.col(text)).alias("print")), "fingerprints")
+    prints = stored(marked.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    linked = stored(prints.join(_linked(prints), "print"), "linked")
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return marked.join(linked.join(smallest, "root").select("print", "root", "component_id"), "print")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """Fingerprint every document and group those linked by three differing bits or fewer.
 
@@ -81,23 +91,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     have fingerprint zero and are linked like any other; rows without an id are
     grouped too but never name a group.  Repeated rows stay repeated.
     """
-    simhash = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
-    marked = stored(docs.select(F.col(doc_id).alias("id"), simhash(F.col(text)).alias("print")), "fingerprints")
-    prints = stored(marked.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    linked = stored(prints.join(_linked(prints), "print"), "linked")
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "root").select("print", "component_id")
-    return marked.join(named, "print").select(
+    return _grouped(docs, doc_id, text, shingle).select(
         F.col("id").alias(doc_id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group, once.
 
-    Rows without an id cannot be told apart from each other and are all kept.
+    Rows that share an id but belong to different groups do not displace each
+    other.  Rows without an id cannot be told apart and are all kept.
     """
-    groups = near_duplicates(docs, doc_id, text, shingle)
-    kept = groups.filter(F.col(doc_id) == F.col("component_id")).select(doc_id).distinct()
+    groups = _grouped(docs, doc_id, text, shingle).filter(F.col("id") == F.col("component_id"))
+    kept = groups.groupBy("root", "id").agg(F.min("text_hash").alias("_text_hash")).select(F.col("id").alias(doc_id), "_text_hash")
     without = docs.filter(F.col(doc_id).isNull())
-    chosen = docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id])
-    return chosen.unionByName(without)
+    keys = [doc_id, "_text_hash"]
+    chosen = docs.withColumn("_text_hash", F.xxhash64(text)).join(kept, keys, "left_semi").dropDuplicates(keys)
+    return chosen.select(*docs.columns).unionByName(without)

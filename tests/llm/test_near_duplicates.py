@@ -67,3 +67,9 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     roots = {r.node: r.root for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert roots == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)}
+
+
+def test_unrelated_texts_with_one_id_all_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in ("red", "blue")]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0]), (3, texts[1])], "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == sorted((1, t) for t in texts)

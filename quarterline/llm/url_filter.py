@@ -33,9 +33,14 @@ BINS = 2000
 SCORE_RANGE = 5.0
 
 
+def after_scheme(url: Column) -> Column:
+    """What follows ``://`` in a URL, or nothing."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), F.lit(""))
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host in lower case and path of a URL; both empty without ``://``."""
-    rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), F.lit(""))
+    rest = after_scheme(url)
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
     path = F.regexp_extract(F.substring(rest, F.length(host) + 1, F.length(rest)), r"^[^?#]*", 0)
     return F.translate(host, LETTERS.upper(), LETTERS), path
@@ -56,9 +61,9 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.coalesce(*(F.when(fit, struct(r)) for fit, r in zip(fits, ordered)))
 
 
-def _grams(host: Column, path: Column) -> Column:
-    """Every character of a host and path with the three before it."""
-    text = F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]", "0")
+def _grams(address: Column) -> Column:
+    """Every character of a URL after its scheme, query and fragment included, with the three before it."""
+    text = F.regexp_replace(F.lower(address), "[0-9]", "0")
     text = F.concat(F.lit("/" * ORDER), F.regexp_replace(text, r"[^a-z0./\-]", "?"))
     return F.transform(F.sequence(F.lit(1), F.length(text) - ORDER), lambda i: F.substring(text, i, F.lit(ORDER + 1)))
 
@@ -120,10 +125,10 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rul
     Returns the id, host, path, rule, verdict and score.
     """
     host, path = host_and_path(F.col(url))
-    parts = pages.select(F.col(page_id).alias("id"), host.alias("host"), path.alias("path"))
+    parts = pages.select(F.col(page_id).alias("id"), host.alias("host"), path.alias("path"), after_scheme(F.col(url)).alias("address"))
     labelled = reduce(lambda a, b: a | b, (F.col("host").contains(w) for w in rejected_words), F.lit(False))
     rows = stored(parts.withColumn("row", F.monotonically_increasing_id()).withColumn("bad", labelled.cast("long")), "urls")
-    grams = rows.select("row", "bad", F.explode(_grams(F.col("host"), F.col("path"))).alias("gram"))
+    grams = rows.select("row", "bad", F.explode(_grams(F.col("address"))).alias("gram"))
     counts = grams.groupBy("gram").agg(F.sum(1 - F.col("bad")).alias("accepted"), F.sum("bad").alias("rejected"))
     ratios = stored(_log_ratios(stored(counts, "url-grams")), "url-model")
     # The model has 31^4 rows of a few bytes at most.

@@ -145,6 +145,14 @@ def test_rules_come_before_the_models(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_queries_and_fragments_are_read(spark):
+    urls = [f"http://site{i}.example.com/en?page={i}" for i in range(40)] + [f"http://casino{i}.example.com/en?bonus=win" for i in range(8)]
+    urls += ["http://site1.example.com/en?bonus=win", "http://site1.example.com/en#bonus=win", "http://site1.example.com/en?page=1"]
+    rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
+    assert max(rows[48].score, rows[49].score) < rows[50].score
+    assert {(rows[i].host, rows[i].path) for i in (48, 49, 50)} == {("site1.example.com", "/en")}
+
+
 def test_hidden_elements_end_where_they_should():
     after = "<p>The article.</p>"
     for start in ("<svg viewBox='0 0 1 1'/>", "<svg/>", "<select><option>", "<svg>", "<title-bar>", "<title>x</title>", "<svg><text>x</text></svg>", "<select name=a><option>x</select>"):

@@ -51,13 +51,17 @@ def tokenizer(rank_file: str | None) -> Callable[[str], bytes]:
     return encode
 
 
-def cut_into_examples(docs: DataFrame, most_tokens: int, rank_file: str | None, doc_id: str, text: str) -> DataFrame:
-    """Tokenise documents, end each with id 1 and cut it every ``most_tokens`` ids.
+def cut_into_examples(docs: DataFrame, most_tokens: int, most_loss_tokens: int, rank_file: str | None, doc_id: str, text: str) -> DataFrame:
+    """Tokenise documents, end each with id 1 and cut it into the longest pieces that keep both limits.
 
+    The first id of a document bears no loss, so its first piece may have one more.
     Returns doc_id, start, length, ids_crc32 and doc_tokens per piece.  ``rank_file``
     is looked up on the machine that runs the task.
     """
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    if min(most_tokens, most_loss_tokens) < 1:
+        raise ValueError("a sequence must hold a token that bears loss")
+    first, later = min(most_tokens, most_loss_tokens + 1), min(most_tokens, most_loss_tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(rank_file)
@@ -66,8 +70,8 @@ def cut_into_examples(docs: DataFrame, most_tokens: int, rank_file: str | None,
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = encode(text.as_py() or "") + END.to_bytes(4, "little")
                 n = len(data) // 4
-                rows += [(doc, at, min(most_tokens, n - at), zlib.crc32(data[4 * at:4 * (at + most_tokens)]), n)
-                         for at in range(0, n, most_tokens)]
+                cuts = [0, *range(first, n, later), n]
+                rows += [(doc, at, end - at, zlib.crc32(data[4 * at:4 * end]), n) for at, end in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5, names=names)
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, ", ".join(f"{n} long" for n in names))
@@ -136,8 +140,10 @@ def pack_documents(docs: DataFrame, most_tokens: int = 2048, most_segments: int
     piece counts its tokens, itself as one segment, and the tokens that bear
     loss: all but the first of a document, which nothing predicts.  A null or
     empty text is the end id alone.  Repeated rows are packed as often as they occur.
+    Without ``most_loss_tokens``, all tokens of a sequence may bear loss.
     """
-    pieces = cut_into_examples(docs, most_tokens, rank_file, doc_id, text)
+    most_loss_tokens = most_tokens if most_loss_tokens is None else most_loss_tokens
+    pieces = cut_into_examples(docs, most_tokens, most_loss_tokens, rank_file, doc_id, text)
     pieces = pieces.withColumn("segments", F.lit(1).cast("long")).withColumn(
         "loss_tokens", F.col("length") - (F.col("start") == 0).cast("long"))
-    return pack(pieces, {"length": most_tokens, "segments": most_segments, "loss_tokens": most_loss_tokens or most_tokens})
+    return pack(pieces, {"length": most_tokens, "segments": most_segments, "loss_tokens": most_loss_tokens})

@@ -39,6 +39,17 @@ def test_every_id_lies_in_one_piece(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_long_documents_keep_a_limit_on_loss(spark):
+    docs = spark.createDataFrame([(0, "long text " * 500), (1, "short"), (2, "")], "doc_id long, text string")
+    rows = pack_documents(docs, most_tokens=256, most_loss_tokens=100).collect()
+    loss, places = Counter(), {}
+    for r in rows:
+        loss[r.sequence_id] += r.length - (r.start == 0)
+        places.setdefault(r.doc_id, []).extend(range(r.start, r.start + r.length))
+    assert max(loss.values()) == 100
+    assert all(sorted(places[r.doc_id]) == list(range(r.doc_tokens)) for r in rows)
+
+
 def test_bins_keep_every_limit():
     rng = np.random.default_rng(2)
     demands, limits = np.stack([rng.integers(1, 200, 500), np.ones(500, int), rng.integers(0, 90, 500)], 1), np.array([400, 5, 100])

@@ -75,6 +75,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
     certain, and once more with inclusion probability 0.4.  For the latter,
     documents are ranked by their random odds divided by their inclusion odds and
     taken in that order until the target is met, as near as whole documents allow.
+    All documents of a source have the same inclusion odds, whatever their size,
+    so within a source this is simple random order.
     Sizes are words.  Returns ``row`` (the input's columns), ``size``,
     ``source_size``, ``target`` and ``copies``.  Reruns agree, whatever the
     partitioning.  Empty documents are taken as often as all documents of their

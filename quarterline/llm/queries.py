@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import html_blocks, line_chunks, mixing, packing, ppm, quality, simhash, topk, url_filter
+from quarterline.llm import html_blocks, line_chunks, mixing, packing, ppm, quality, sharding, simhash, topk, url_filter
 from quarterline.llm.store import table, word_count
 
 
@@ -62,3 +62,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_blocks.extract_text(pages).withColumnRenamed("html", "text").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in 40 shards of nearly equal size."""
+    placed = sharding.assign_shards(table(spark, data_dir, "documents"))
+    return placed.select("row.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

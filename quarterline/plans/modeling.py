@@ -10,8 +10,6 @@ for the one-year label.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +20,7 @@ from quarterline.operators import modeling as ML
 from quarterline.operators import panel as PN
 from quarterline.operators import portfolio as PF
 from quarterline.operators import prices as P
+from quarterline.operators import trees as TR
 from quarterline.plans.panel import PanelInputs
 from quarterline.session import work_dir
 from quarterline.sources.tables import Tables
@@ -152,36 +151,42 @@ def feature_sweep(spark: SparkSession, data_dir: str, top: int = 15, least: int
 GRID = {"max_depth": [5, 10, 15], "min_split": [2, 5, 10], "min_leaf": [1, 2, 4], "trees": [50, 100, 200]}
 
 
-def grid_search(spark: SparkSession, data_dir: str, folds: int = 3, parallelism: int = 8,
+def grid_search(spark: SparkSession, data_dir: str, folds: int = 3, parallelism: int = 4,
                 out_dir: str | None = None) -> DataFrame:
     """3-fold cross-validated accuracy of every forest setting on the training quarters.
 
-    Settings that differ only in ``min_split`` are fitted once, without a
-    minimum split size, and share a score; ties then fall to the
+    Only the minimum leaf size changes how a forest grows.  For each one and each
+    fold the deepest and largest forest is fitted, and the forests of all
+    other settings are read off its trees.  Ties fall to the
     smaller depth, split, leaf and tree count.  The best setting is refitted
     on all training rows and saved.
     """
     out_dir = out_dir or work_dir(spark, "grid_search")
     data = ModelData(spark, data_dir)
     feats = FE.BACKTEST_FEATURES
-    train = ML.materialize(ML.prepare(ML.stable(ML.stratified_folds(data.train, folds)), feats))
-    rf = ML.forest()
-    grid = (ParamGridBuilder().addGrid(rf.maxDepth, GRID["max_depth"]).addGrid(rf.minInstancesPerNode, GRID["min_leaf"])
-            .addGrid(rf.numTrees, GRID["trees"]).build())
-    evaluator = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                        numFolds=folds, parallelism=parallelism, seed=ML.SEED)
-    fitted = cv.fit(train)
-    scores = {(pm[rf.maxDepth], pm[rf.minInstancesPerNode], pm[rf.numTrees]): float(m)
-              for pm, m in zip(grid, fitted.avgMetrics)}
-    rows = [(d, s, leaf, t, scores[(d, leaf, t)])
-            for d in GRID["max_depth"] for s in GRID["min_split"] for leaf in GRID["min_leaf"] for t in GRID["trees"]]
-    best = sorted(rows, key=lambda r: (-r[4], r[0], r[1], r[2], r[3]))[0]
-    fitted.bestModel.write().overwrite().save(f"{out_dir}/best_model")
-    out = [(*r, r == best) for r in rows]
-    return spark.createDataFrame(
-        out, "max_depth int, min_split int, min_leaf int, trees int, mean_accuracy double, is_best boolean"
-    )
+    train = ML.materialize(ML.stratified_folds(data.train, folds))
+    settings = [TR.Setting(d, s, t) for d in GRID["max_depth"] for s in GRID["min_split"] for t in GRID["trees"]]
+
+    def accuracies(leaf: int, fold: int) -> dict:
+        path = f"{out_dir}/forests/leaf-{leaf}-fold-{fold}"
+        grown = ML.train_forest(train.where(F.col("fold") != fold), feats, max(GRID["trees"]), max(GRID["max_depth"]), leaf)
+        grown.write().overwrite().save(path)
+        found = TR.count_correct(train.where(F.col("fold") == fold), TR.Trees.load(spark, path), feats, settings)
+        return {(*s[:2], leaf, s.trees): right / n for s, (n, right) in found.items()}
+
+    scored = ML.fit_many([lambda leaf=leaf, fold=fold: accuracies(leaf, fold) for leaf in GRID["min_leaf"] for fold in range(folds)], parallelism)
+    rows = []
+    for s in settings:
+        for leaf in GRID["min_leaf"]:
+            key = (s.max_depth, s.min_split, leaf, s.trees)
+            found = [a[key] for a in scored if key in a]
+            rows.append((*key, sum(found) / len(found) if found else None))
+    best = min(rows, key=lambda r: (-(r[4] or 0.0), *r[:4]))
+    depth, split, leaf, trees, _ = best
+    refit = ML.train_forest(data.train, feats, trees, depth, leaf, min_split=split)
+    refit.write().overwrite().save(f"{out_dir}/best_model")
+    return spark.createDataFrame([(*r, r == best) for r in rows],
+                                 "max_depth int, min_split int, min_leaf int, trees int, mean_accuracy double, is_best boolean")
 
 
 def _run_split(rows: DataFrame, run) -> DataFrame:

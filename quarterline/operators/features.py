@@ -87,14 +87,19 @@ PREDICTION_FEATURES = [
 KEY_COLUMNS = ["source_key", "date", "year", "quarter", "ticker", "close", "close_yoypc", "sp500", "sp500_yoypc"]
 
 
-def keystats(panel: DataFrame, dedup: DataFrame, filled_prices: DataFrame) -> DataFrame:
+def trend_flags(filled_prices: DataFrame) -> DataFrame:
+    """The five trend flags per ticker and quarter, from forward-filled daily prices."""
+    return P.moving_average_flags(filled_prices).select("ticker", "quarter", *TREND_FLAGS)
+
+
+def keystats(panel: DataFrame, dedup: DataFrame, flags: DataFrame, once_per: str = "source_key") -> DataFrame:
     """The key-statistics table: keys, targets and the 47 features per company quarter.
 
     Key measures are imputed per company first; growth rates, trailing sums
     and multiples are computed from the imputed values; moving-average flags
-    come from the forward-filled daily prices at quarter ends.  Where two
-    statement dates of a company fall in one calendar quarter, the earlier one
-    is kept.
+    are those of :func:`trend_flags`, 0 where missing.  Where two
+    statement dates of a company (or, with ``once_per``, of a ticker) fall in one
+    calendar quarter, the earlier one is kept.
     """
     imputed = FU.impute_by_entity(dedup.select("source_key", "date", *MEASURES))
     growth_cols = sorted(set(LEVEL_QOQ_YOY + QOQ_YOY) | set(LEVEL_YOY))
@@ -102,9 +107,8 @@ def keystats(panel: DataFrame, dedup: DataFrame, filled_prices: DataFrame) -> Da
     grown = FU.trailing_sum(grown, FU.TRAILING)
     rows = panel.where(F.col("ticker").isNotNull()).join(grown, ["source_key", "date"], "inner")
     rows = graham_number(valuation_ratios(rows))
-    flags = P.moving_average_flags(filled_prices).select("ticker", "quarter", *TREND_FLAGS)
     rows = rows.join(flags, ["ticker", "quarter"], "left").fillna(0, subset=TREND_FLAGS)
-    first_in_q = Window.partitionBy("source_key", "quarter").orderBy("date")
+    first_in_q = Window.partitionBy(once_per, "quarter").orderBy("date", "source_key")
     rows = rows.withColumn("_rn", F.row_number().over(first_in_q)).where("_rn = 1").drop("_rn")
     out = [F.col(c) for c in KEY_COLUMNS]
     for f in FEATURES:

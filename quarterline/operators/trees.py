@@ -52,7 +52,7 @@ class Trees:
         stats = F.col("stats")
         return cls(tree_nodes(spark, model_path).select(
             "tree", "node", "left", "right", "feature_index", F.get("thresholds", F.lit(0)).alias("threshold"), "n_rows",
-            (F.coalesce(F.get(stats, F.lit(1)), F.lit(0.0)) / F.aggregate(stats, F.lit(0.0), lambda a, x: a + x)).alias("share_true"),
+            F.try_divide(F.coalesce(F.get(stats, F.lit(1)), F.lit(0.0)), F.aggregate(stats, F.lit(0.0), lambda a, x: a + x)).alias("share_true"),
         ).toPandas())
 
     def probabilities(self, x: np.ndarray, settings: Sequence[Setting]) -> np.ndarray:
@@ -75,7 +75,8 @@ class Trees:
             below = x[row, self.feature[node]] <= self.threshold[node]
             node = np.where(split, np.where(below, self.left[node], self.right[node]), node)
             level += 1
-        return np.stack([cuts[s[:2]][1][:, :s.trees].mean(1) for s in settings], axis=1)
+        voting = ~np.isnan(self.share[self.roots])  # a tree that drew no rows has no vote
+        return np.stack([cuts[s[:2]][1][:, :s.trees][:, voting[:s.trees]].mean(1) for s in settings], axis=1)
 
 
 def count_correct(rows: DataFrame, trees: Trees, features: Sequence[str], settings: Sequence[Setting], label: str = "label") -> dict[Setting, tuple[int, int]]:
@@ -90,3 +91,21 @@ def count_correct(rows: DataFrame, trees: Trees, features: Sequence[str], settin
 
     counts = rows.select(*names, label).mapInPandas(run, "setting int, n long, correct long")
     return {settings[r[0]]: (r[1], r[2]) for r in counts.groupBy("setting").agg(F.sum("n"), F.sum("correct")).collect()}
+
+
+def score_with_own_forest(rows: DataFrame, forests: dict[str, Trees], features: Sequence[str], setting: Setting, key: str = "quarter") -> DataFrame:
+    """Adds ``probability_true`` and ``prediction`` by the forest that ``key`` names; other rows go.
+
+    All forests are sent to every task: few and shallow ones, as their settings say.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(forests)
+    names = list(features)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, part in batch.groupby(key):
+                chance = shared.value[name].probabilities(part[names].to_numpy(float), [setting])[:, 0]
+                yield part.assign(probability_true=chance, prediction=chance > 0.5)
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.where(F.col(key).isin(list(forests))).mapInPandas(run, f"{schema}, probability_true double, prediction boolean")

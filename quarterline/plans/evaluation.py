@@ -126,15 +126,20 @@ def cost_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("outperformance_pts", F.lit(100.0) * (F.col("model_annual") - F.col("index_annual")))
 
 
+def rule_picks(inputs: PanelInputs) -> tuple[DataFrame, DataFrame]:
+    """(quarter, ticker) of the companies whose revenue grew, and the quarter of every panel row with a ticker."""
+    rows = inputs.priced().join(revenue_growth(inputs.dedup), ["source_key", "date"], "left")
+    return rows.where(F.col("revenue_yoy") > 0).select("quarter", "ticker"), rows.select("quarter")
+
+
 def realized_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-weight one-year return of each quarter's rule picks against the raw index close."""
     inputs = PanelInputs(spark, data_dir)
-    rows = inputs.priced().join(revenue_growth(inputs.dedup), ["source_key", "date"], "left")
-    picks = rows.where(F.col("revenue_yoy") > 0).select("quarter", "ticker")
+    picks, quarters = rule_picks(inputs)
     calendar = P.trading_calendar(inputs.daily)
     qprices = P.quarter_end_closes(inputs.daily, calendar).select("ticker", "quarter", "close")
     idx = P.index_daily(inputs.t.index_bars)
     qidx = P.quarter_calendar(calendar).join(idx, F.col("qend") == F.col("bar_date"), "left").select(
         "quarter", F.col("sp500_close").alias("index_close")
     )
-    return PF.realized_return(picks, qprices, rows.select("quarter"), qidx)
+    return PF.realized_return(picks, qprices, quarters, qidx)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions import is_finite
+from quarterline.functions import is_finite, nan_to_null
 from quarterline.operators import features as FE
 from quarterline.operators import fundamentals as FU
 from quarterline.operators import panel as PN
 from quarterline.operators import prices as P
 from quarterline.operators import quality as Q
+from quarterline.operators.quantiles import exact_quantiles
 from quarterline.session import materialize, work_dir
 from quarterline.sources import sinks
 from quarterline.sources.tables import Tables
@@ -37,8 +38,9 @@ class PanelInputs:
         trailing = FU.trailing_sum(self.dedup, FU.TRAILING)
         return self.priced().join(trailing.drop("date_ticker", "n_rows", "n_versions"), ["source_key", "date"], "left")
 
-    def keystats(self) -> DataFrame:
-        return FE.keystats(self.panel, self.dedup, P.forward_filled_prices(self.daily, self.calendar))
+    def keystats(self, once_per: str = "source_key") -> DataFrame:
+        flags = FE.trend_flags(P.forward_filled_prices(self.daily, self.calendar))
+        return FE.keystats(self.panel, self.dedup, flags, once_per)
 
 
 def build_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -160,3 +162,19 @@ def sector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct(F.when(F.col("close_yoypc").isNotNull() & F.col("sp500_yoypc").isNotNull(),
                                F.col("source_key"))).alias("n_labelled"),
     )
+
+
+def feature_drift(spark: SparkSession, data_dir: str, cutoff_quarter: str = "2023Q3") -> DataFrame:
+    """Count, mean and quartiles of each of the 47 key statistics per quarter.
+
+    Infinities count as 0 and missing values not at all.  ``is_train`` marks quarters up to the cutoff.
+    """
+    ks = PanelInputs(spark, data_dir).keystats("ticker")
+    value = lambda c: F.when(c.isNotNull() & ~is_finite(c) & ~F.isnan(c), 0.0).otherwise(nan_to_null(c))
+    pairs = F.array(*(F.struct(F.lit(f).alias("feature"), value(F.col(f).cast("double")).alias("value")) for f in FE.FEATURES))
+    long = materialize(ks.select("quarter", F.inline(pairs)))
+    keys = ["feature", "quarter"]
+    quartiles = exact_quantiles(long, keys, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    counts = long.groupBy(*keys).agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
+    return counts.join(quartiles, keys, "left").select(
+        *keys, (F.col("quarter") <= cutoff_quarter).alias("is_train"), "n", "mean", "q25", "q50", "q75")

@@ -45,6 +45,11 @@ def statement_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.statement_wide(S.statement_facts(Tables(spark, data_dir).statement_pages))
 
 
+def statement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure that a later fetch of a statement added, removed or changed."""
+    return S.statement_revisions(Tables(spark, data_dir).statement_pages)
+
+
 def page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl audit: invalid, empty or success per search term."""
     t = Tables(spark, data_dir)

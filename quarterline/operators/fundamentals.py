@@ -166,7 +166,10 @@ def impute_by_entity(df: DataFrame, rules=IMPUTE_RULES, entity="source_key", ord
 
 
 def null_profile(fundamentals: DataFrame, max_share: float = 0.1) -> DataFrame:
-    """Missing (null or NaN) and zero counts per measure over all stored rows."""
+    """Missing (null or NaN) and zero counts per measure over all stored rows.
+
+    Without rows the shares are null and no measure is kept.
+    """
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for m in MEASURES:
         aggs.append(F.count(F.when(F.col(m).isNull() | F.isnan(m), 1)).alias(f"miss_{m}"))
@@ -177,9 +180,9 @@ def null_profile(fundamentals: DataFrame, max_share: float = 0.1) -> DataFrame:
         for m in MEASURES
     ])
     long = wide.select("n_rows", F.inline(rows))
-    share = F.col("n_missing") / F.col("n_rows")
+    share = F.try_divide("n_missing", "n_rows")
     return long.select(
-        "measure", "n_rows", "n_missing", "n_zero", share.alias("share"), (share <= F.lit(max_share)).alias("keep")
+        "measure", "n_rows", "n_missing", "n_zero", share.alias("share"), F.coalesce(share <= F.lit(max_share), F.lit(False)).alias("keep")
     )
 
 

@@ -34,16 +34,18 @@ def forward_return(x, horizon: int = 4, w: Window | None = None):
     return F.when(later.isNull() | (later == 0), F.lit(None).cast("double")).otherwise(div(later, x) - F.lit(1.0))
 
 
-def attach_forward_returns(panel: DataFrame, horizon: int = 4, threshold: float = 0.1) -> DataFrame:
+def attach_forward_returns(panel: DataFrame, horizon: int = 4, threshold: float = 0.1, per: tuple[str, ...] = ()) -> DataFrame:
     """Per ticker in date order: forward-fill close and sp500, then one-year forward returns.
 
+    ``per`` names further columns that keep rows apart, such as the day of a snapshot.
+
     Rows without a ticker get null returns.  They are windowed by their own
     company key instead of a shared null ticker, so unmapped companies never
     pile up in one window partition.
     """
     part = F.coalesce(F.col("ticker"), F.concat(F.lit("\u0000"), F.col("source_key")))
     panel = panel.withColumn("_p", part)  # as a column, so that all windows share one shuffle
-    w = Window.partitionBy("_p").orderBy("date", "source_key")
+    w = Window.partitionBy("_p", *per).orderBy("date", "source_key")
     fill = w.rowsBetween(Window.unboundedPreceding, 0)
     priced = F.col("ticker").isNotNull()
     out = panel.withColumns({

@@ -130,7 +130,8 @@ def quarter_end_closes(daily: DataFrame, calendar: DataFrame | None = None) -> D
     qcal = quarter_calendar(calendar)
     bounds = qcal.agg(F.min("qidx").alias("lo"), F.max("qidx").alias("hi")).first()
     if bounds["lo"] is None:
-        return daily.select("ticker").limit(0)
+        none = {"quarter": "string", "qidx": "int", "qend": "date", "close": "double"}
+        return daily.select("ticker", *(F.lit(None).cast(kind).alias(name) for name, kind in none.items())).limit(0)
     last_in_quarter = (
         daily.groupBy("ticker", quarter_index("date").alias("qidx"))
         .agg(F.max_by("close", "date").alias("close"))

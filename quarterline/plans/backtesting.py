@@ -15,6 +15,9 @@ from quarterline.plans.evaluation import rule_picks
 from quarterline.plans.panel import PanelInputs
 from quarterline.session import work_dir
 
+#: Training rows per partition of a quarter's fit; most quarters are small, and a fit makes many short passes.
+ROWS_PER_PARTITION = 20_000
+
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.1,
                           trees: int = 100, max_depth: int = 5, min_leaf: int = 2, min_split: int = 5,
@@ -35,14 +38,15 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | Non
     sizes = sizes.where(F.col("quarter").isin(list(quarters))) if quarters else sizes
     feats = FE.BACKTEST_FEATURES
 
-    def fit(quarter: str) -> TR.Trees:
+    def fit(quarter: str, n_train: int) -> TR.Trees:
         path = f"{out_dir}/forests/{quarter}"
-        model = ML.train_forest(rows.where(F.col("known_quarter") <= quarter), feats, trees, max_depth, min_leaf)
+        model = ML.train_forest(rows.where(F.col("known_quarter") <= quarter), feats, trees, max_depth, min_leaf,
+                                partitions=1 + n_train // ROWS_PER_PARTITION)
         model.write().overwrite().save(path)
         return TR.Trees.load(spark, path)
 
-    names = sorted(r["quarter"] for r in sizes.select("quarter").collect())  # bounded by the time span
-    forests = dict(zip(names, ML.fit_many([lambda q=q: fit(q) for q in names], parallelism)))
+    known = {r["quarter"]: r["n_true"] + r["n_false"] for r in sizes.collect()}  # bounded by the time span
+    forests = dict(zip(known, ML.fit_many([lambda q=q, n=n: fit(q, n) for q, n in known.items()], parallelism)))
     tested = rows.select("source_key", "ticker", "date", "quarter", "close_yoypc", "sp500_yoypc", "label", *feats)
     scored = TR.score_with_own_forest(tested, forests, feats, TR.Setting(max_depth, min_split, trees)).drop(*feats)
     scored.write.mode("overwrite").parquet(f"{out_dir}/picks")

@@ -134,6 +134,9 @@ class PanelRefresher:
         cal_rows = batch_daily.select("date").distinct().withColumn("year", F.year("date"))
         upsert_partitions(cal_rows, f"{self.dir}/calendar", "year", lambda r: r.distinct())
 
+        if self._read("calendar") is None:  # no price has arrived yet
+            return self.tmap.select("source_key").limit(0)
+
         after = self._quarter_closes(tickers)
         if before is None:
             changed_tickers = tickers
@@ -152,7 +155,11 @@ class PanelRefresher:
             keys.withColumn("quarter", quarter_label("date")).join(moved, "quarter", "left_semi").select("source_key")
             if keys is not None else by_ticker.limit(0)
         )
-        return materialize(by_ticker.unionByName(by_quarter).distinct())
+        changed = materialize(by_ticker.unionByName(by_quarter).distinct())
+        for used in (batch_daily, tickers, before, old_qend):
+            if used is not None:
+                used.unpersist()
+        return changed
 
     def _merge_keys(self, fundamentals: DataFrame) -> DataFrame:
         keys = prepare_fundamentals(fundamentals).select("source_key", "date").distinct().withColumn(

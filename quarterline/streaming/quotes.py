@@ -5,12 +5,13 @@ re-deliveries and corrections.  Nothing is dropped for lateness: instead of
 windowed state with a watermark, each micro-batch is merged into keyed
 tables by idempotent rules, so the final tables equal the batch computation
 over all rows received, in any arrival order.  Restarts resume from the
-stream checkpoint; a replayed batch merges to the same result.
+stream checkpoint; a replayed batch merges to the same result.  Which prints were
+counted is kept as keyed state of the stream, one short entry per print, on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions import quarter_label, utc_date
@@ -29,29 +30,58 @@ def quote_stream(spark: SparkSession, source_dir: str, pattern: str = "quotes*.p
     return r.parquet(source_dir)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(stream: DataFrame, handler, checkpoint: str):
-    q = (
-        stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    """Run to the end of what is there, with state that is kept on disk instead of in executor memory."""
+    conf, before = stream.sparkSession.conf, stream.sparkSession.conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        q = (
+            stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
     return q
 
 
 # ---- daily closes ---------------------------------------------------------------------------
 
-def _daily_best(batch: DataFrame) -> DataFrame:
-    """Per ticker-day of a batch: the winning valid print and the set of its print ids."""
+def new_prints(stream: DataFrame) -> DataFrame:
+    """The feed without valid prints that were delivered before.
+
+    Invalid rows all stay; the place in its file tells each apart from its copies.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    once = F.when(valid_quote(), F.col("quote_id")).otherwise(place)
+    keyed = stream.withColumns({"_valid": F.coalesce(valid_quote(), F.lit(False)), "_once": once, "_day": utc_date("quoted_at")})
+    return keyed.dropDuplicates(["_valid", "_once", "ticker", "_day"]).drop("_valid", "_once", "_day")
+
+
+def _daily_best(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Per ticker-day of a batch: the winning valid print and the number of new prints."""
     best = F.max(F.struct("quoted_at", "loaded_at", "quote_id", "close", "adj_close"))
     return batch.groupBy("ticker", utc_date("quoted_at").alias("trade_date")).agg(
-        best.alias("best"), F.collect_set("quote_id").alias("quote_ids")
-    ).withColumn("trade_month", F.date_format("trade_date", "yyyy-MM"))
+        best.alias("best"), F.count("*").alias("added")
+    ).withColumns({"earlier": F.lit(0).cast("long"), "batch_id": F.lit(int(batch_id)).cast("long"),
+                   "trade_month": F.date_format("trade_date", "yyyy-MM")})
 
 
 def _merge_daily(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ticker", "trade_date", "trade_month").agg(
-        F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("quote_ids"))).alias("quote_ids")
-    )
+    """Newest state per ticker-day: prints ``added`` by its latest batch and by all ``earlier`` ones.
+
+    A batch that is replayed has the id of the stored one and replaces its count.
+    """
+    newest = F.max("batch_id").over(Window.partitionBy("ticker", "trade_date"))
+    last = F.col("batch_id") == F.col("_newest")
+    return rows.withColumn("_newest", newest).groupBy("ticker", "trade_date", "trade_month").agg(
+        F.max("best").alias("best"), F.max(F.when(last, F.col("added"))).alias("added"),
+        F.max(F.when(last, F.col("earlier")).otherwise(F.col("earlier") + F.col("added"))).alias("earlier"),
+        F.max("batch_id").alias("batch_id"))
 
 
 def valid_quote():
@@ -69,17 +99,17 @@ def run_daily_closes(spark: SparkSession, source_dir: str, table: str, quarantin
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         overwrite_batch(batch.where(~F.coalesce(valid_quote(), F.lit(False))), quarantine, batch_id)
-        upsert_partitions(_daily_best(batch.where(valid_quote())), table, "trade_month", _merge_daily)
+        upsert_partitions(_daily_best(batch.where(valid_quote()), batch_id), table, "trade_month", _merge_daily)
         batch.unpersist()
 
-    return _run(quote_stream(spark, source_dir, pattern, max_files), handle, checkpoint)
+    return _run(new_prints(quote_stream(spark, source_dir, pattern, max_files)), handle, checkpoint)
 
 
 def read_daily_closes(spark: SparkSession, table: str) -> DataFrame:
     t = spark.read.parquet(table)
     return t.select(
         "ticker", "trade_date", F.col("best.close").alias("close"), F.col("best.adj_close").alias("adj_close"),
-        F.col("best.quote_id").alias("quote_id"), F.size("quote_ids").cast("long").alias("n_prints"),
+        F.col("best.quote_id").alias("quote_id"), (F.col("earlier") + F.col("added")).alias("n_prints"),
     )
 
 

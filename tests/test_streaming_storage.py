@@ -188,3 +188,19 @@ def test_later_grid_without_facts_clears_earlier_ones(spark, tmp_path):
     assert SP.read_statement_facts(spark, table).count() >= 1
     SP.merge_facts(stored.unionByName(later)).write.mode("overwrite").parquet(table)
     assert SP.read_statement_facts(spark, table).count() == 0
+
+
+def test_a_replayed_batch_counts_once_and_rows_keep_their_size(spark, tmp_path):
+    """Made-up prints of one day in two batches; the second batch is merged twice."""
+    from quarterline.streaming import quotes as SQ
+    from quarterline.streaming.upsert import upsert_partitions
+
+    schema = "quote_id long, ticker string, quoted_at timestamp, close double, adj_close double, volume long, loaded_at timestamp"
+    day = pd.Timestamp("2020-05-04 10:00").to_pydatetime()
+    prints = [(i, "A", day + pd.Timedelta(minutes=i), 1.0, float(i + 1), 1, day) for i in range(500)]
+    table = str(tmp_path / "daily")
+    for batch_id, rows in [(0, prints[:300]), (1, prints[300:]), (1, prints[300:])]:
+        upsert_partitions(SQ._daily_best(spark.createDataFrame(rows, schema), batch_id), table, "trade_month", SQ._merge_daily)
+    got = SQ.read_daily_closes(spark, table).collect()
+    assert len(got) == 1 and (got[0]["adj_close"], got[0]["n_prints"]) == (500.0, 500)
+    assert not [c for c, kind in spark.read.parquet(table).dtypes if "array" in kind]

@@ -19,12 +19,16 @@ from quarterline.llm.store import SPACE, WORD, stored
 #: vote.  Outside the range it abstains.
 RULES = {
     "many_symbols": (-1, "n_symbols", "n_words", 0.1, math.inf),
+    "runs_of_marks": (-1, "n_runs", "n_words", 0.05, math.inf),
+    "bare_marks": (-1, "n_bare", "n_words", 0.15, math.inf),
     "many_exclamations": (-1, "n_marks", "n_words", 0.25, math.inf),
     "many_capitals": (-1, "n_capitals", "n_words", 1.0, math.inf),
     "many_repeats": (-1, "n_repeat_words", "n_words", 0.45, math.inf),
     "many_repeated_lines": (-1, "n_dup_lines", "n_lines", 0.4, math.inf),
     "long_words": (-1, "word_chars", "n_words", 12.0, math.inf),
+    "few_distinct_words": (-1, "n_distinct", "n_words", 0.0, 0.2),
     "sentences": (1, "n_stops", "n_words", 0.02, 0.25),
+    "finished_lines": (1, "n_finished", "n_lines", 0.95, 1.0),
 }
 #: By vote: how often a rule is expected to cast it on good and on bad documents, before any are seen.
 EXPECTED = {1: (0.9, 0.6), -1: (0.002, 0.2)}
@@ -33,6 +37,11 @@ PRIOR_WEIGHT = 0.1
 #: A rule that votes bad condemns this share of good documents at most.
 FALSE_ALARMS = 0.01
 SYMBOLS = r"[#*$%&|<>]"
+#: Characters other than letters, digits and white space: three or more in a row, and words of nothing else.
+MARK = r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]"
+RUN = MARK + "{3,}"
+BARE = rf"(?<![^\x20\x09-\x0D]){MARK}+(?![^\x20\x09-\x0D])"
+FINISHED = r"""[.!?:…。！？]["')\]»”’]*[\x20\x09-\x0D]*$"""
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -41,8 +50,9 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_lines`` and ``n_dup_lines`` (lines with a word, and those equal to an
     earlier one), ``n_repeat_words`` (words covered by three-word windows that
-    the text has more than once), ``n_capitals``, ``n_marks`` (exclamation and
-    question marks) and ``n_stops`` (full stops).  A null text counts as empty.  Three-word windows are
+    the text has more than once), ``n_distinct`` (different words), ``n_capitals``, ``n_marks``
+    (exclamation and question marks), ``n_stops`` (full stops), ``n_runs`` (three marks or more in a row), ``n_bare`` (words
+    of marks alone) and ``n_finished`` (lines that end like a sentence).  A null text counts as empty.  Three-word windows are
     compared by 64-bit hash.
     """
     t = F.coalesce(F.col(text), F.lit(""))
@@ -57,10 +67,14 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_capitals": F.regexp_count(t, F.lit("[A-Z]")).cast("long"),
         "n_marks": F.regexp_count(t, F.lit("[!?]")).cast("long"),
         "n_stops": F.regexp_count(t, F.lit("[.]")).cast("long"),
+        "n_runs": F.regexp_count(t, F.lit(RUN)).cast("long"),
+        "n_bare": F.regexp_count(t, F.lit(BARE)).cast("long"),
     })
     found = found.drop(text).withColumns({
         "n_words": F.size("_words").cast("long"),
+        "n_distinct": F.size(F.array_distinct("_words")).cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_finished": F.size(F.filter("_lines", lambda line: line.rlike(FINISHED))).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_windows": F.transform(F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),

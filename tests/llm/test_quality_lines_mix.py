@@ -1,10 +1,14 @@
 """Quality votes, passage removal and source mixing."""
 
+import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from quarterline.llm import quality
 from quarterline.llm.line_chunks import passages, remove_repeated_passages
 from quarterline.llm.mixing import mix, mixed_documents, share_out
 from quarterline.llm.quality import keep_good, score_quality
@@ -59,12 +63,58 @@ def test_short_shared_passages_go_whole(spark):
         around = [[prose(100 * n + 10 * k + i, 9) for i in range(4)] for k in range(2)]
         texts += ["\n".join([*a[:2], block, *a[2:]]) for a in around]
         expected += [texts[-2], "\n".join(around[1])]
-    texts += ["a b\n\nc d\n\nother", "\na b\n\nc d\n\n", "p\nq\np\nq\np\nq", "r\nr\nr"]
-    expected += ["a b\n\nc d\n\nother", "", "p\nq", "r\nr\nr"]
+    a, b = prose(7001, 25), prose(7002, 25)
+    texts += [f"{a}\n\n{b}\n\nother", f"\n{a}\n\n{b}\n\n", "r\nr\nr"]
+    expected += [f"{a}\n\n{b}\n\nother", "", "r\nr\nr"]
     left = {r.doc_id: r.text for r in remove_repeated_passages(docs_of(spark, texts)).collect()}
     assert [left[i] for i in range(len(texts))] == expected
 
 
+def test_the_first_copy_of_a_passage_stays_whole_and_short_ends_stay(spark):
+    a, b, c = (prose(8000 + i, 30) for i in range(3))
+    functions = [f"def f{i}():\n    do(x{i}) {{\n  }}\n}}" for i in range(2)]
+    texts = [f"{a}\n{b}", f"{a}\n{b}\n{c}", f"{b}\n{c}", *functions]
+    left = {r.doc_id: r.text for r in remove_repeated_passages(docs_of(spark, texts)).collect()}
+    assert [left[i] for i in range(5)] == [texts[0], f"{b}\n{c}", "", *functions]
+
+
+def test_every_passage_is_left_somewhere(spark):
+    draw = random.Random(3)
+    lines = [prose(9000 + i, 25) for i in range(12)]
+    texts = ["\n".join(lines[at:at + draw.randint(1, 6)]) for at in (draw.randrange(12) for _ in range(40))]
+    left = [r.text for r in remove_repeated_passages(docs_of(spark, texts)).collect()]
+    for first, second in {pair for t in texts for pair in zip(t.split("\n"), t.split("\n")[1:])}:
+        assert sum(f"{first}\n{second}" in t for t in left) >= 1
+    assert sum(map(len, left)) < sum(map(len, texts)) / 2
+
+
+def test_posterior_equals_expectation_maximisation_over_single_documents(spark):
+    """Made-up votes are drawn with known rates; the plain version goes through the documents one by one."""
+    draw, rules = random.Random(11), list(quality.RULES.values())
+    votes = []
+    for _ in range(400):
+        good = draw.random() < 0.8
+        votes.append(tuple(draw.random() < (0.95 if good else 0.3) if rule[0] > 0 else draw.random() < (0.004 if good else 0.5) for rule in rules))
+    share, rates = 0.9, [quality.EXPECTED[rule[0]] for rule in rules]
+    for _ in range(200):
+        chance = []
+        for vote in votes:
+            good, bad = share, 1 - share
+            for cast, (g, b) in zip(vote, rates):
+                good, bad = good * (g if cast else 1 - g), bad * (b if cast else 1 - b)
+            chance.append(good / (good + bad))
+        weight = quality.PRIOR_WEIGHT * len(votes)
+        share = (sum(chance) + 0.9 * weight) / (len(votes) + weight)
+        rates = []
+        for k, rule in enumerate(rules):
+            g = (sum(p for p, v in zip(chance, votes) if v[k]) + weight * quality.EXPECTED[rule[0]][0]) / (sum(chance) + weight)
+            b = (sum(1 - p for p, v in zip(chance, votes) if v[k]) + weight * quality.EXPECTED[rule[0]][1]) / (len(votes) - sum(chance) + weight)
+            rates.append((min(g, quality.FALSE_ALARMS), max(b, 2 * quality.FALSE_ALARMS)) if rule[0] < 0 else (g, b))
+    got_share, got_rates = quality.estimate_rates(Counter(votes))
+    assert got_share == pytest.approx(share) and 0.7 < share < 0.9
+    assert np.allclose(got_rates, rates)
+
+
 def test_shared_passages_stay_once(spark):
     long_line, block = prose(5, 60), "\n".join(prose(i, 12) for i in range(200, 220))
     texts = [f"{prose(1, 9)}\n{long_line}\n{prose(2, 9)}", f"{prose(3, 9)}\n{long_line}\nshort", f"{prose(4, 9)}\n{block}", f"{prose(6, 9)}\n{block}\nend",

@@ -72,11 +72,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
     """How often the mix takes each document, so that sources reach their target shares.
 
     A source whose target is 2.4 times its size takes every document twice for
-    certain, and once more with inclusion probability 0.4.  For the latter,
+    certain, and some of them once more.  For the latter,
     documents are ranked by their random odds divided by their inclusion odds and
     taken in that order until the target is met, as near as whole documents allow.
-    All documents of a source have the same inclusion odds, whatever their size,
-    so within a source this is simple random order.
+    Inclusion odds grow with the square root of a document's size: long documents are
+    likelier to be taken, as they are scarce and hold context that short ones lack.
     Sizes are words.  Returns ``row`` (the input's columns), ``size``,
     ``source_size``, ``target`` and ``copies``.  Reruns agree, whatever the
     partitioning.  Empty documents are taken as often as all documents of their
@@ -88,21 +88,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
     sized = docs.select(F.struct(*docs.columns).alias("row"), word_count(F.col(text)).alias("size"),
                         F.col(source).alias("source"), uniform.alias("u"))
     slim = stored(sized.select("size", "source", "u"), "sizes")
-    sizes = {r[0]: r[1] for r in slim.groupBy("source").agg(F.sum("size")).collect()}
+    totals = slim.groupBy("source").agg(F.sum("size"), F.count(F.when(F.col("size") > 0, 1))).collect()
+    sizes, counts = {r[0]: r[1] for r in totals}, {r[0]: r[2] for r in totals}
     plan = {}
     for no, (name, target) in enumerate(share_out(sizes, weights, most).items()):
         whole = math.floor(target / sizes[name]) if sizes[name] else 1
         rest = target - whole * sizes[name]
         plan[no] = {"name": name, "source_size": sizes[name], "target": target, "whole": whole,
-                    "chance": rest / max(1, sizes[name]), "gap": rest, "cuts": []}
+                    "chance": rest / max(1, sizes[name]), "mean": sizes[name] / max(1, counts[name]), "gap": rest, "cuts": []}
 
     def ranked(rows: DataFrame) -> DataFrame:
         kind = docs.schema[source].dataType.simpleString()
         sources = docs.sparkSession.createDataFrame(
             [(no, *p.values()) for no, p in plan.items()],
-            f"no int, name {kind}, source_size long, target double, whole long, chance double, gap double, cuts array<struct<most:double,rank:double>>")
+            f"no int, name {kind}, source_size long, target double, whole long, chance double, mean double, gap double, cuts array<struct<most:double,rank:double>>")
         sources = F.broadcast(sources) if len(plan) <= FEW_SOURCES else sources
-        odds = F.when(F.col("chance") > 0, F.col("chance") / (1 - F.col("chance")))
+        odds = F.when((F.col("chance") > 0) & (F.col("size") > 0), F.col("chance") / (1 - F.col("chance")) * F.sqrt(F.col("size") / F.col("mean")))
         return rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("rank", F.col("u") / (1 - F.col("u")) / odds)
 
     for i in range(PASSES + 1):

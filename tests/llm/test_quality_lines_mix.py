@@ -146,3 +146,13 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(c for _, c in first)
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_long_documents_are_likelier_by_their_odds(spark):
+    """Half of the words of one source are taken; documents have 10 or 90 words, so their odds differ threefold."""
+    rows = [(i, "w " * (90 if i % 2 else 10), "a" if i < 6000 else "b", 1, "x") for i in range(6600)]
+    taken = mix(spark.createDataFrame(rows, SCHEMA), weights=(1, 1)).filter("row.source = 'a'")
+    share = {r.size: r.share for r in taken.groupBy("size").agg(F.avg((F.col("copies") % 2).cast("double")).alias("share")).collect()}
+    assert all(0.1 < s < 0.9 for s in share.values())
+    odds = {size: s / (1 - s) for size, s in share.items()}
+    assert 2 < odds[90] / odds[10] < 4.5

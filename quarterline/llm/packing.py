@@ -23,8 +23,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 SPLIT_SPACES = SPLIT.removesuffix(r"|\s+") + r"|\s+(?!\S)|\s+"
 TWO_SPACES = re.compile(r"\s\s")
 END, END_MARK = 1, "<|endoftext|>"
-#: Examples that are packed together, on average.
-SHARD = 1024
+#: Examples that are packed together, on average; short ones are so many more that they fill this number of sequences.
+SHARD, LEAST_SEQUENCES = 1024, 16
 
 
 @lru_cache(maxsize=1)
@@ -113,12 +113,13 @@ def pack(examples: DataFrame, limits: dict[str, int]) -> DataFrame:
 
     ``limits`` maps the columns that count against a sequence to what it can
     hold, tokens first.  Examples are dealt evenly to groups of about ``SHARD``
-    by their place in the stored table, so neither their number nor equal rows
+    (more, if they are short) by their place in the stored table, so neither their number nor equal rows
     overload a task, and each group fills sequences of its own.
     """
     rows = stored(examples, "examples")
-    shards = max(1, round(rows.count() / SHARD))
     tokens, most = next(iter(limits)), np.array(list(limits.values()), np.int64)
+    count, total = rows.agg(F.count("*"), F.sum(tokens)).first()
+    shards = max(1, round(min(count / SHARD, (total or 0) / (LEAST_SEQUENCES * limits[tokens]))))
 
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("_place", ignore_index=True)
@@ -132,7 +133,7 @@ def pack(examples: DataFrame, limits: dict[str, int]) -> DataFrame:
     return dealt.groupBy("_shard").applyInPandas(run, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, most_tokens: int = 2048, most_segments: int = 256, most_loss_tokens: int | None = None,
+def pack_documents(docs: DataFrame, most_tokens: int = 2048, most_segments: int | None = None, most_loss_tokens: int | None = None,
                    rank_file: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack whole documents into sequences of ``most_tokens`` ids at most.
 
@@ -140,10 +141,11 @@ def pack_documents(docs: DataFrame, most_tokens: int = 2048, most_segments: int
     piece counts its tokens, itself as one segment, and the tokens that bear
     loss: all but the first of a document, which nothing predicts.  A null or
     empty text is the end id alone.  Repeated rows are packed as often as they occur.
-    Without ``most_loss_tokens``, all tokens of a sequence may bear loss.
+    Without ``most_loss_tokens``, all tokens of a sequence may bear loss, and without
+    ``most_segments`` it may hold any number of pieces, so that short ones fill it.
     """
     most_loss_tokens = most_tokens if most_loss_tokens is None else most_loss_tokens
     pieces = cut_into_examples(docs, most_tokens, most_loss_tokens, rank_file, doc_id, text)
     pieces = pieces.withColumn("segments", F.lit(1).cast("long")).withColumn(
         "loss_tokens", F.col("length") - (F.col("start") == 0).cast("long"))
-    return pack(pieces, {"length": most_tokens, "segments": most_segments, "loss_tokens": most_loss_tokens})
+    return pack(pieces, {"length": most_tokens, "segments": most_segments or most_tokens, "loss_tokens": most_loss_tokens})

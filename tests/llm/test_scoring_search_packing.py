@@ -39,6 +39,13 @@ def test_every_id_lies_in_one_piece(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_short_documents_leave_little_padding(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"))
+    rows = pack_documents(docs).collect()
+    used = sum(r.length for r in rows)
+    assert used > 0.95 * 2048 * len({r.sequence_id for r in rows})
+
+
 def test_long_documents_keep_a_limit_on_loss(spark):
     docs = spark.createDataFrame([(0, "long text " * 500), (1, "short"), (2, "")], "doc_id long, text string")
     rows = pack_documents(docs, most_tokens=256, most_loss_tokens=100).collect()

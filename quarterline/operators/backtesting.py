@@ -73,3 +73,24 @@ def daily_value(picks: DataFrame, filled: DataFrame, days: DataFrame, index: Dat
     return rows.join(values, ["quarter", "date"], "left").select(
         "quarter", F.col("date").alias("trade_date"), F.coalesce("n_held", F.lit(0)).cast("long").alias("n_held"),
         F.when(F.col("n_held") > 0, F.col("value")).otherwise(F.col("index_value")).alias("value"), "index_value")
+
+
+def sector_attribution(scored: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Allocation and selection effect per quarter and sector.
+
+    Allocation is the gain from holding more or less of a sector than the market does, selection that from
+    the stocks held in it; over a quarter's sectors both add up to the picks' lead over the mean of all rows.
+    """
+    sectors = symbols.groupBy(F.trim("source_key").alias("source_key"), F.upper(F.trim("ticker")).alias("ticker")).agg(F.min("sector").alias("sector"))
+    rows = scored.join(sectors, ["source_key", "ticker"], "left")
+    per = rows.groupBy("quarter", "sector").agg(
+        F.count("*").alias("n_rows"), F.count(F.when(F.col("prediction"), 1)).alias("n_picks"),
+        F.sum("close_yoypc").alias("_sum"), F.avg("close_yoypc").alias("sector_return"),
+        F.avg(F.when(F.col("prediction"), F.col("close_yoypc"))).alias("pick_return"))
+    whole = Window.partitionBy("quarter")  # a few sectors each
+    total = {name: F.sum(name).over(whole) for name in ("n_rows", "n_picks", "_sum")}
+    held, market = F.try_divide("n_picks", total["n_picks"]), F.col("n_rows") / total["n_rows"]
+    selection = held * F.coalesce(F.col("pick_return") - F.col("sector_return"), F.lit(0.0))
+    return per.select("quarter", "sector", "n_rows", "n_picks", "sector_return", "pick_return",
+                      ((held - market) * (F.col("sector_return") - total["_sum"] / total["n_rows"])).alias("allocation"),
+                      selection.alias("selection"))

@@ -160,9 +160,10 @@ def label_rows(df: DataFrame, threshold: float = 0.1) -> DataFrame:
     return df.withColumn("label", F.coalesce(nan_to_null(excess) >= F.lit(100.0 * threshold), F.lit(False)))
 
 
-def model_rows(ks: DataFrame, threshold: float = 0.1) -> DataFrame:
-    """Key statistics usable for training: complete rows, infinities zeroed, P/E capped, labelled."""
-    cleaned = clean_model_rows(ks, [c for c in ks.columns if c not in ("source_key",)])
+def model_rows(ks: DataFrame, threshold: float = 0.1, pe_bound: float | None = 10000.0) -> DataFrame:
+    """Key statistics usable for training: complete rows, infinities zeroed, P/E beyond the bound zeroed, labelled."""
+    cleaned = clean_model_rows(ks, [c for c in ks.columns if c not in ("source_key",)],
+                               "trailing_pe" if pe_bound is not None else None, pe_bound or 0.0)
     return label_rows(cleaned, threshold)
 
 

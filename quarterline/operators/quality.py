@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterline.functions import quarter_label, source_key_from_date_ticker, utc_date
+from quarterline.sources.schemas import MEASURES
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -144,3 +145,24 @@ def universe_coverage(fundamentals: DataFrame, tmap: DataFrame, qclose: DataFram
         F.count("ticker").alias("n_mapped"),
         F.count(F.when(F.col("priced"), 1)).alias("n_priced"),
     )
+
+
+def load_reconciliation(pages_side: DataFrame, table_side: DataFrame, tolerance: float = 0.0055) -> DataFrame:
+    """Company dates that only one side has, or whose measures differ by more than ``tolerance``.
+
+    ``pages_side`` has the measures in a map ``items``, ``table_side`` in columns; both have one row per
+    (source_key, date).  The default tolerance allows for pages that show two decimals.
+    """
+    pages = pages_side.select("source_key", "date", "items", F.lit(True).alias("_page"))
+    table = table_side.select("source_key", "date", *MEASURES, F.lit(True).alias("_loaded"))
+    both = pages.join(table, ["source_key", "date"], "full")
+
+    def differs(measure: str):
+        shown, held = F.col("items")[measure], F.col(measure)
+        return F.coalesce(F.abs(shown - held) > tolerance, shown.isNotNull() | held.isNotNull())
+
+    on_both = F.col("_page") & F.col("_loaded")
+    names = F.when(on_both, F.array_compact(F.array(*(F.when(differs(m), F.lit(m)) for m in sorted(MEASURES)))))
+    state = F.when(F.col("_loaded").isNull(), "not loaded").when(F.col("_page").isNull(), "no page").when(F.size(names) > 0, "differs")
+    rows = both.select("source_key", "date", state.alias("state"), F.coalesce(names, F.array().cast("array<string>")).alias("measures"))
+    return rows.where("state is not null")

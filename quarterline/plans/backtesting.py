@@ -14,23 +14,18 @@ from quarterline.operators import trees as TR
 from quarterline.plans.evaluation import rule_picks
 from quarterline.plans.panel import PanelInputs
 from quarterline.session import work_dir
+from quarterline.sources.tables import Tables
 
 #: Training rows per partition of a quarter's fit; most quarters are small, and a fit makes many short passes.
 ROWS_PER_PARTITION = 20_000
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.1,
-                          trees: int = 100, max_depth: int = 5, min_leaf: int = 2, min_split: int = 5,
-                          initial: float = 10000.0, increment: float = 3000.0, fee: float = 0.0025, tax: float = 0.19,
-                          quarters: list[str] | None = None, parallelism: int = 8) -> DataFrame:
-    """Pick stocks in every quarter with a forest that knows only returns known by then.
+def write_picks(spark: SparkSession, data_dir: str, out_dir: str, threshold: float = 0.1, trees: int = 100, max_depth: int = 5,
+                min_leaf: int = 2, min_split: int = 5, quarters: list[str] | None = None, parallelism: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Score every quarter's rows with the forest of what was known by then.
 
-    A row trains the forest of a quarter if the price that ends its one-year return
-    lies in that quarter or before.  Quarters whose training rows lack one of the labels are
-    left out.  ``quarters`` restricts the backtest.  Every pick is written to ``out_dir``/picks
-    with its probability, next to the rows that were not picked.
+    Returns the sizes of each quarter's tables and the scored rows, read back from ``out_dir``/picks.
     """
-    out_dir = out_dir or work_dir(spark, "walk_forward_backtest")
     inputs = PanelInputs(spark, data_dir, threshold)
     known = BT.with_known_quarter(inputs.priced()).select("source_key", "date", "known_quarter")
     rows = ML.materialize(FE.model_rows(inputs.keystats("ticker"), threshold).join(known, ["source_key", "date"]))
@@ -50,8 +45,23 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | Non
     tested = rows.select("source_key", "ticker", "date", "quarter", "close_yoypc", "sp500_yoypc", "label", *feats)
     scored = TR.score_with_own_forest(tested, forests, feats, TR.Setting(max_depth, min_split, trees)).drop(*feats)
     scored.write.mode("overwrite").parquet(f"{out_dir}/picks")
+    return sizes, spark.read.schema(scored.schema).parquet(f"{out_dir}/picks")
+
 
-    periods = ML.materialize(PF.period_picks(spark.read.schema(scored.schema).parquet(f"{out_dir}/picks")))
+def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.1,
+                          trees: int = 100, max_depth: int = 5, min_leaf: int = 2, min_split: int = 5,
+                          initial: float = 10000.0, increment: float = 3000.0, fee: float = 0.0025, tax: float = 0.19,
+                          quarters: list[str] | None = None, parallelism: int = 8) -> DataFrame:
+    """Pick stocks in every quarter with a forest that knows only returns known by then.
+
+    A row trains the forest of a quarter if the price that ends its one-year return
+    lies in that quarter or before.  Quarters whose training rows lack one of the labels are
+    left out.  ``quarters`` restricts the backtest.  Every pick is written to ``out_dir``/picks
+    with its probability, next to the rows that were not picked.
+    """
+    out_dir = out_dir or work_dir(spark, "walk_forward_backtest")
+    sizes, scored = write_picks(spark, data_dir, out_dir, threshold, trees, max_depth, min_leaf, min_split, quarters, parallelism)
+    periods = ML.materialize(PF.period_picks(scored))
     ledger = PF.portfolio_ledger(PF.with_costs(PF.strategy_returns(periods), initial, increment, fee, tax))
     values = ledger.groupBy("quarter").agg(*(
         F.max(F.when(F.col("strategy") == s, F.col("value"))).alias(f"{s}_value") for s in ("model", "index")))
@@ -60,6 +70,18 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | Non
         "model_value", "index_value")
 
 
+def sector_attribution(spark: SparkSession, data_dir: str, backtest_dir: str | None = None) -> DataFrame:
+    """What the walk-forward picks gained over the average stock, split into sector bets and choice of stocks.
+
+    ``backtest_dir`` is the ``out_dir`` of an earlier backtest; without it, one is run.
+    """
+    if backtest_dir:
+        scored = spark.read.parquet(f"{backtest_dir}/picks")
+    else:
+        scored = write_picks(spark, data_dir, work_dir(spark, "sector_attribution"))[1]
+    return BT.sector_attribution(scored, Tables(spark, data_dir).symbols)
+
+
 def daily_pick_value(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
     """Day by day, what each quarter's picks by revenue growth are worth during their holding year, against the index."""
     inputs = PanelInputs(spark, data_dir)

@@ -148,6 +148,13 @@ def feature_sweep(spark: SparkSession, data_dir: str, top: int = 15, least: int
     return spark.read.parquet(f"{out_dir}/sweep")
 
 
+def feature_correlation(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Spearman's rank correlation of every pair of the 47 key statistics and the one-year excess return."""
+    rows = FE.model_rows(PanelInputs(spark, data_dir).keystats("ticker"), threshold, pe_bound=None)
+    rows = ML.materialize(rows.withColumn("excess_return", F.col("close_yoypc") - F.col("sp500_yoypc")))
+    return M.rank_correlations(rows, [*FE.FEATURES, "excess_return"])
+
+
 GRID = {"max_depth": [5, 10, 15], "min_split": [2, 5, 10], "min_leaf": [1, 2, 4], "trees": [50, 100, 200]}
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions import clean_number, normalize_item, parse_scaled
+from quarterline.operators import fundamentals as FU
+from quarterline.operators import quality as Q
 from quarterline.operators import statements as S
 from quarterline.session import work_dir
 from quarterline.sources import sinks
@@ -88,6 +90,13 @@ def build_fundamentals_from_pages(spark: SparkSession, data_dir: str, out_dir: s
     return stored.select("source_key", "date", "date_ticker", "items")
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company dates that never reached the statements table, lack a page, or differ between the two."""
+    t = Tables(spark, data_dir)
+    pages = S.fundamentals_from_pages(t.statement_pages.where(S.is_statement_url()))
+    return Q.load_reconciliation(pages, FU.dedup_fundamentals(t.fundamentals))
+
+
 def read_statements_table(spark: SparkSession, path: str) -> DataFrame:
     """The statements table written by :func:`build_fundamentals_from_pages`, typed as declared."""
     return sinks.table_scan(spark, path).select(*[F.col(f.name).cast(f.dataType) for f in FUNDAMENTALS.fields])

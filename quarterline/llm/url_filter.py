@@ -65,7 +65,8 @@ def _grams(address: Column) -> Column:
     """Every character of a URL after its scheme, query and fragment included, with the three before it."""
     text = F.regexp_replace(F.lower(address), "[0-9]", "0")
     text = F.concat(F.lit("/" * ORDER), F.regexp_replace(text, r"[^a-z0./\-]", "?"))
-    return F.transform(F.sequence(F.lit(1), F.length(text) - ORDER), lambda i: F.substring(text, i, F.lit(ORDER + 1)))
+    places = F.when(F.length(text) > ORDER, F.sequence(F.lit(1), F.length(text) - ORDER))  # an empty address has none
+    return F.transform(places, lambda i: F.substring(text, i, F.lit(ORDER + 1)))
 
 
 def _log_ratios(counts: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rul
 
     The longest fitting rule decides.  Without one, the URL is blocked if its
     log-likelihood difference per character falls below a threshold set on the
-    URLs whose host does or does not contain one of ``rejected_words``.  A null
+    URLs whose host does or does not have one of ``rejected_words`` as a whole part.  A null
     or malformed URL has an empty host and path, reads neither way and is
     allowed.  Repeated rows stay repeated.
 
@@ -126,7 +127,7 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rul
     """
     host, path = host_and_path(F.col(url))
     parts = pages.select(F.col(page_id).alias("id"), host.alias("host"), path.alias("path"), after_scheme(F.col(url)).alias("address"))
-    labelled = reduce(lambda a, b: a | b, (F.col("host").contains(w) for w in rejected_words), F.lit(False))
+    labelled = reduce(lambda a, b: a | b, (F.col("host").rlike(f"(^|[^a-z]){w}([^a-z]|$)") for w in rejected_words), F.lit(False))
     rows = stored(parts.withColumn("row", F.monotonically_increasing_id()).withColumn("bad", labelled.cast("long")), "urls")
     grams = rows.select("row", "bad", F.explode(_grams(F.col("address"))).alias("gram"))
     counts = grams.groupBy("gram").agg(F.sum(1 - F.col("bad")).alias("accepted"), F.sum("bad").alias("rejected"))

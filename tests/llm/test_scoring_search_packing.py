@@ -163,6 +163,12 @@ def test_rules_come_before_the_models(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_listed_words_count_as_whole_parts_of_a_host(spark):
+    urls = [f"http://downloads{i}.example.com/en/{i}" for i in range(40)] + [f"http://ads-track{i}.example.com/win/{i}" for i in range(8)] + [None]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["allow"] * 40 + ["block"] * 8 + ["allow"] and rows[48].score is None
+
+
 def test_queries_and_fragments_are_read(spark):
     urls = [f"http://site{i}.example.com/en?page={i}" for i in range(40)] + [f"http://casino{i}.example.com/en?bonus=win" for i in range(8)]
     urls += ["http://site1.example.com/en?bonus=win", "http://site1.example.com/en#bonus=win", "http://site1.example.com/en?page=1"]

@@ -102,8 +102,8 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     other.  Rows without an id cannot be told apart and are all kept.
     """
     groups = _grouped(docs, doc_id, text, shingle).filter(F.col("id") == F.col("component_id"))
-    kept = groups.groupBy("root", "id").agg(F.min("text_hash").alias("_text_hash")).select(F.col("id").alias(doc_id), "_text_hash")
+    kept = groups.groupBy("root", "id").agg(F.min("text_hash").alias("text_hash")).select("id", "text_hash")
     without = docs.filter(F.col(doc_id).isNull())
-    keys = [doc_id, "_text_hash"]
-    chosen = docs.withColumn("_text_hash", F.xxhash64(text)).join(kept, keys, "left_semi").dropDuplicates(keys)
-    return chosen.select(*docs.columns).unionByName(without)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
+    chosen = rows.join(kept, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"])
+    return chosen.select("row.*").unionByName(without)

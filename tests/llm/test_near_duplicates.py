@@ -73,3 +73,9 @@ def test_unrelated_texts_with_one_id_all_stay(spark):
     texts = [" ".join(f"{name}{i}" for i in range(80)) for name in ("red", "blue")]
     docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0]), (3, texts[1])], "doc_id long, text string")
     assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == sorted((1, t) for t in texts)
+
+
+def test_columns_of_any_name_survive(spark):
+    docs = spark.createDataFrame([(1, "one two three four", "a", "b", "c"), (2, "one two three four", "d", "e", "f")],
+                                 "doc_id long, text string, _text_hash string, text_hash string, id string")
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "one two three four", "a", "b", "c")]

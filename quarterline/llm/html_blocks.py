@@ -216,9 +216,11 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, lengths
 
 
+#: Openings that tell nothing about what stands inside.
+PLAIN = ('<div>', '<div class="col">', '<div class="row">', '<div class="inner">', '<div class="box">', '<section>', '<td>', '<td valign="top">', '<center>')
 #: Parts of page layouts to learn from: an opening tag and the kind of text inside.
 MAIN = ('<article>', '<article class="post">', '<main>', '<div class="content">', '<div class="post-body">', '<div class="entry-content">',
-        '<div id="main-text">', '<section class="article-body">', '<div class="story">', '<div>')
+        '<div id="main-text">', '<section class="article-body">', '<div class="story">')
 AROUND = (('<nav>', "links"), ('<nav class="menu">', "links"), ('<ul class="menu">', "links"), ('<div class="navbar">', "links"),
           ('<header>', "short"), ('<header class="site-header">', "links"), ('<div class="header">', "short"), ('<div class="breadcrumb">', "links"),
           ('<div class="ad">', "text"), ('<div class="advert">', "text"), ('<div class="ads banner">', "short"), ('<div class="sponsored">', "text"),
@@ -232,36 +234,56 @@ END = (('<footer>', "short"), ('<footer>', "links"), ('<div class="footer">', "s
 
 
 def practice_page(rng: random.Random) -> tuple[str, list[bool]]:
-    """A made-up page in a random layout, and whether each of its blocks is main text."""
+    """A made-up page in a random layout, and whether each of its blocks is main text.
+
+    A third of the pages have no telling names, so that only the text of their
+    blocks and its links set menus and footers apart.  Some have no layout at all.
+    """
     html, labels = ["<html><body>"], []
     syllables = ("an", "er", "th", "in", "on", "re", "ti", "es", "le", "de", "en", "la")
     word = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 4)))
-    sentence = lambda n: " ".join(word() for _ in range(n)).capitalize() + "."
+    ending = lambda: rng.choice((".", ".", ".", ".", ".", ".", "?", "!", ":", "", "***", "$"))
+    sentence = lambda n: " ".join(word() for _ in range(n)).capitalize() + ending()
+    text = lambda: sentence(1) if rng.random() < 0.1 else " ".join(sentence(rng.randint(1, 25)) for _ in range(rng.randint(1, 4)))
+    layout = rng.random()
+    if layout < 0.04:
+        return text(), [True]
+    if layout < 0.08:
+        n = rng.randint(1, 5)
+        return "".join(f"<p>{text()}</p>" for _ in range(n)), [True] * n
+    plain = layout < 0.4
 
     def part(opening: str, kind: str) -> None:
+        opening = rng.choice(PLAIN) if plain and kind == "links" else opening
         close = f"</{NAME.search(opening)[0]}>"
         html.append(opening)
         n = {"links": rng.randint(2, 8), "comments": rng.randint(1, 6)}.get(kind, rng.randint(1, 2))
+        in_line = kind == "links" and rng.random() < 0.3
         for _ in range(n):
             if kind == "links":
-                html.append(f"<li><a href='/'>{word()}</a></li>")
+                html.append(f"<a href='/'>{word()}</a> " if in_line else f"<li><a href='/'>{word()}</a></li>")
             elif kind == "short":
                 html.append(f"<p>{rng.choice(('&copy; ', '', ''))}{word()} {word()}</p>")
             else:
                 tag = rng.choice(("p", "div"))
                 html.append(f"<{tag}>{' '.join(sentence(rng.randint(3, 25)) for _ in range(rng.randint(1, 3)))}</{tag}>")
-            labels.append(False)
+        labels.extend([False] * (1 if in_line else n))
         html.append(close)
 
     for _ in range(rng.randint(0, 4)):
         part(*rng.choice(AROUND))
-    opening = rng.choice(MAIN)
+    opening = rng.choice(PLAIN if plain else MAIN)
     html.append(opening)
     for i in range(rng.choice((1, 2, 3, 5, 8, 12, 20))):
-        tag = "h1" if i == 0 and rng.random() < 0.8 else rng.choice(("p", "p", "p", "p", "h2", "li", "blockquote", "td", "pre"))
-        body = " ".join(sentence(rng.randint(1, 25)) for _ in range(1 if tag[0] == "h" else rng.randint(1, 4)))
-        html.append(f"<{tag}>{body}</{tag}>")
-        labels.append(True)
+        tag = "h1" if i == 0 and rng.random() < 0.8 else rng.choice(("p", "p", "p", "p", "p", "div", "h2", "li", "blockquote", "td", "pre"))
+        if tag in ("li", "td") and rng.random() < 0.7:
+            cells = [" ".join(word() for _ in range(rng.randint(1, 4))) for _ in range(rng.randint(2, 6))]
+            outer = "ul" if tag == "li" else "table"
+            html.append(f"<{outer}>{''.join(f'<{tag}>{c}</{tag}>' for c in cells)}</{outer}>")
+            labels.extend([True] * len(cells))
+        else:
+            html.append(f"<{tag}>{sentence(rng.randint(1, 12)) if tag[0] == 'h' else text()}</{tag}>")
+            labels.append(True)
         if rng.random() < 0.06:
             part(*rng.choice(INSIDE))
     if rng.random() < 0.15:

@@ -197,6 +197,18 @@ def test_page_texts(spark):
     assert extract_text(pages.limit(0), trained_labeller(20)).count() == 0
 
 
+def test_articles_without_telling_names(spark):
+    """Made-up pages whose menus, articles and footers differ by text and links alone."""
+    article = "<h1>How bread rises</h1><p>Yeast eats sugar and makes gas.</p><p>The dough then grows in a warm place.</p><ul><li>flour</li><li>water</li></ul>"
+    text = "How bread rises Yeast eats sugar and makes gas. The dough then grows in a warm place. flour water"
+    menu = "<li><a href='/'>Home</a></li><li><a href='/b'>Blog</a></li>"
+    pages = {f"<div class='top'>{menu}</div><div class='col'>{article}</div><div class='footer'>&copy; 2020 Baker</div>": text,
+             f"<table><tr><td>{menu}</td><td>{article}</td></tr></table>": text, article: text,
+             "Some words without any tags. More of them.": "Some words without any tags. More of them.", "two words": "two words"}
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    assert {r.page_id: r.html for r in extract_text(rows).collect()} == dict(enumerate(pages.values()))
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "The MIT License (MIT)\n\nCopyright"), (2, "a/b/x.c", "code"), (3, "a/b/LICENSE.txt", "Licensed under the Apache License, Version 2.0."),
              (4, "a/b/c/y.c", "int x;\nThis work is licensed under the GNU General Public License, version 3."), (5, "a/b/c/z.c", None), (6, "q/r.c", ""), (7, None, "text"), (8, "a/w.c", "a license to kill")]

@@ -72,23 +72,26 @@ def _grams(address: Column) -> Column:
 def _log_ratios(counts: DataFrame) -> DataFrame:
     """Log of the character's probability in the accepted over the rejected model, for every gram.
 
-    ``counts`` has gram, accepted and rejected.  Each order is counted from the
-    one above by cutting off the first character.
+    ``counts`` has gram and, for either half of the URLs, accepted and rejected.  ``ratio0`` and
+    ``ratio1`` are for URLs of that half and come from the counts of the other one.  Each order is
+    counted from the one above by cutting off the first character.
     """
-    counts = counts.select("gram", F.col("accepted").cast("double"), F.col("rejected").cast("double"))
+    kinds = [f"{kind}{half}" for half in (0, 1) for kind in ("accepted", "rejected")]
+    counts = counts.select("gram", *(F.col(k).cast("double") for k in kinds))
     alphabet = len(LETTERS) + len(OTHER_MARKS) + 2
     known = counts.select("gram")
-    totals = counts.agg(*(F.coalesce(F.sum(k), F.lit(0.0)).alias(k) for k in ("accepted", "rejected"))).first().asDict()
-    probability = {kind: F.lit(1.0 / alphabet) for kind in totals}
+    totals = counts.agg(*(F.coalesce(F.sum(k), F.lit(0.0)).alias(k) for k in kinds)).first().asDict()
+    probability = {kind: F.lit(1.0 / alphabet) for kind in kinds}
     for order in range(ORDER + 1):
         gram, context = F.right(F.col("gram"), F.lit(order + 1)), F.substring(F.right(F.col("gram"), F.lit(order + 1)), F.lit(1), F.lit(order))
-        sums = lambda key, name: counts.groupBy(key.alias(f"{name}_gram")).agg(*(F.sum(k).alias(f"{k}_{name}") for k in totals))
+        sums = lambda key, name: counts.groupBy(key.alias(f"{name}_gram")).agg(*(F.sum(k).alias(f"{k}_{name}") for k in kinds))
         known = known.join(sums(gram, f"n{order}"), gram == F.col(f"n{order}_gram"))
         if order:
             known = known.join(sums(context, f"of{order}"), context == F.col(f"of{order}_gram"))
         of = {k: F.col(f"{k}_of{order}") if order else F.lit(n) for k, n in totals.items()}
         probability = {k: (F.col(f"{k}_n{order}") + SMOOTHING * p) / (of[k] + SMOOTHING) for k, p in probability.items()}
-    return known.select("gram", F.log(probability["accepted"] / probability["rejected"]).alias("ratio"))
+    ratio = lambda half: F.log(probability[f"accepted{half}"] / probability[f"rejected{half}"])
+    return known.select("gram", ratio(1).alias("ratio0"), ratio(0).alias("ratio1"))
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -118,8 +121,10 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rul
     """Allow or block every URL.
 
     The longest fitting rule decides.  Without one, the URL is blocked if its
-    log-likelihood difference per character falls below a threshold set on the
-    URLs whose host does or does not have one of ``rejected_words`` as a whole part.  A null
+    log-likelihood difference per character falls below a threshold.  The models
+    learn from the URLs whose host does or does not have one of ``rejected_words``
+    as a whole part.  There is a pair of models for either half of the URLs, so no URL is
+    scored by one that has seen it, and the threshold is set on such scores.  A null
     or malformed URL has an empty host and path, reads neither way and is
     allowed.  Repeated rows stay repeated.
 
@@ -128,12 +133,16 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rul
     host, path = host_and_path(F.col(url))
     parts = pages.select(F.col(page_id).alias("id"), host.alias("host"), path.alias("path"), after_scheme(F.col(url)).alias("address"))
     labelled = reduce(lambda a, b: a | b, (F.col("host").rlike(f"(^|[^a-z]){w}([^a-z]|$)") for w in rejected_words), F.lit(False))
-    rows = stored(parts.withColumn("row", F.monotonically_increasing_id()).withColumn("bad", labelled.cast("long")), "urls")
-    grams = rows.select("row", "bad", F.explode(_grams(F.col("address"))).alias("gram"))
-    counts = grams.groupBy("gram").agg(F.sum(1 - F.col("bad")).alias("accepted"), F.sum("bad").alias("rejected"))
+    half = F.pmod(F.xxhash64("address"), F.lit(2))  # equal URLs lie in the same half
+    rows = stored(parts.withColumns({"row": F.monotonically_increasing_id(), "bad": labelled.cast("long"), "half": half}), "urls")
+    grams = rows.select("row", "bad", "half", F.explode(_grams(F.col("address"))).alias("gram"))
+    inside = lambda value, h: F.sum(F.when(F.col("half") == h, value).otherwise(0))
+    counts = grams.groupBy("gram").agg(*(inside(value, h).alias(f"{kind}{h}") for h in (0, 1)
+                                         for kind, value in (("accepted", 1 - F.col("bad")), ("rejected", F.col("bad")))))
     ratios = stored(_log_ratios(stored(counts, "url-grams")), "url-model")
     # The model has 31^4 rows of a few bytes at most.
-    scores = grams.join(F.broadcast(ratios), "gram").groupBy("row", "bad").agg(F.avg("ratio").alias("score"))
+    scores = grams.join(F.broadcast(ratios), "gram").groupBy("row", "bad").agg(
+        F.avg(F.when(F.col("half") == 0, F.col("ratio0")).otherwise(F.col("ratio1"))).alias("score"))
     scores = stored(scores, "url-scores")
     threshold = _threshold(scores)
     rule = longest_rule(F.col("host"), F.col("path"), rules)

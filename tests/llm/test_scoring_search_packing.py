@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from quarterline.llm import ppm
 from quarterline.llm.html_blocks import blocks, extract_text, trained_labeller
-from quarterline.llm.licenses import scan_licenses
+from quarterline.llm.licenses import TEMPLATES, Matcher, scan_licenses
 from quarterline.llm.packing import pack_documents, pack_vectors
 from quarterline.llm.topk import top_k
-from quarterline.llm.url_filter import judge_urls
+from quarterline.llm.url_filter import ORDER, SMOOTHING, judge_urls
 
 
 def test_every_id_lies_in_one_piece(spark):
@@ -177,6 +177,27 @@ def test_queries_and_fragments_are_read(spark):
     assert {(rows[i].host, rows[i].path) for i in (48, 49, 50)} == {("site1.example.com", "/en")}
 
 
+def test_scores_come_from_the_other_half_of_the_urls(spark):
+    urls = [f"site{i}.example.com/en/page-{'abcdefgh'[i % 8:]}" for i in range(30)] + [f"casino-{'xyz'[i % 3]}.example.com/win{i}" for i in range(12)]
+    rows = spark.createDataFrame([(i, "http://" + u) for i, u in enumerate(urls)], "page_id long, url string")
+    half = dict(rows.select("page_id", F.expr("pmod(xxhash64(substring(url, 8)), 2)")).collect())
+    grams = {i: [t[k:k + ORDER + 1] for k in range(len(u))] for i, u in enumerate(urls) for t in ["/" * ORDER + "".join("0" if c.isdigit() else c for c in u)]}
+
+    def chance(gram, rejected, unseen):
+        seen = [g for i, gs in grams.items() if half[i] != unseen and (i >= 30) == rejected for g in gs]
+        p = 1 / 31
+        for order in range(ORDER + 1):
+            ends = [g[ORDER - order:] for g in seen]
+            p = (ends.count(gram[ORDER - order:]) + SMOOTHING * p) / (sum(e[:-1] == gram[ORDER - order:-1] for e in ends) + SMOOTHING)
+        return p
+
+    got = {r.page_id: r for r in judge_urls(rows).collect()}
+    for i in (0, 7, 19, 30, 34, 41):
+        ratios = [math.log(chance(g, False, half[i]) / chance(g, True, half[i])) for g in grams[i]]
+        assert got[i].score == pytest.approx(sum(ratios) / len(ratios))
+    assert {i for i, r in got.items() if r.verdict == "block"} == set(range(30, 42))
+
+
 def test_hidden_elements_end_where_they_should():
     after = "<p>The article.</p>"
     for start in ("<svg viewBox='0 0 1 1'/>", "<svg/>", "<select><option>", "<svg>", "<title-bar>", "<title>x</title>", "<svg><text>x</text></svg>", "<select name=a><option>x</select>"):
@@ -225,3 +246,32 @@ def test_notices_within_long_lines_and_over_several(spark):
     texts = [f"{other} Released under the MIT License. {other}", f"{other}\n{wrapped}{other}", f"{other} released under a new name {other}", wrapped]
     frame = spark.createDataFrame([(i, f"{i}.js", t) for i, t in enumerate(texts)], "doc_id long, path string, text string")
     assert {r.doc_id: r.license for r in scan_licenses(frame).collect()} == {0: "MIT", 1: "Apache-2.0", 2: None, 3: "Apache-2.0"}
+
+
+def test_standard_headers_and_licence_texts(spark):
+    """Headers as they stand in source files, wrapped and marked as comments."""
+    gnu = ("# This {} is free software{} you can redistribute it and/or\n# modify it under the terms of the GNU {}\n# as published by the Free Software "
+           "Foundation{} either\n# version {} of the License, or (at your option) any later version.\n#\n# This program is distributed in the hope that it will "
+           "be useful,\n# but WITHOUT ANY WARRANTY.\nimport os\n")
+    texts = {"GPL-3.0": gnu.format("program", ":", "General Public License", ",", 3), "GPL-2.0": gnu.format("program", ";", "General Public License", ";", 2),
+             "LGPL-3.0": gnu.format("library", ":", "Lesser General Public License", ",", 3),
+             "LGPL-2.1": gnu.format("library", ";", "Lesser General Public License", ";", 2.1),
+             "AGPL-3.0": gnu.format("program", ":", "Affero General Public License", ",", 3)}
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "Apache-2.0"):
+        whole = max(TEMPLATES[name], key=len).split()
+        texts[name] = "Copyright 2020 Ada\n" + "\n".join(" ".join(whole[i:i + 9]) for i in range(0, len(whole), 9))
+    prose = [" ".join(f"of the name{i * k}" for k in range(40)) for i in range(30)]
+    rows = spark.createDataFrame([(n, f"{n}.c", t) for n, t in [*texts.items(), *((str(i), p) for i, p in enumerate(prose))]], "doc_id string, path string, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(rows).collect()}
+    assert {n: found[n] for n in texts} == {n: n for n in texts}
+    assert {found[str(i)] for i in range(30)} == {None}
+
+
+def test_no_passage_is_closer_than_its_words_allow():
+    matcher = Matcher(TEMPLATES, {"the": 90, "license": 9, "software": 20}, 100)
+    draw = np.random.default_rng(5)
+    vocabulary = [*matcher.number, "strange"]
+    for n in (1, 3, 10, 60):
+        words = list(draw.choice(vocabulary, n))
+        highest = matcher.reach(np.array([matcher.number.get(w, 0) for w in words])).max()
+        assert matcher.best(" ".join(words))[0] <= highest

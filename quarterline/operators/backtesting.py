@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,3 +98,69 @@ def sector_attribution(scored: DataFrame, symbols: DataFrame) -> DataFrame:
     return per.select("quarter", "sector", "n_rows", "n_picks", "sector_return", "pick_return",
                       ((held - market) * (F.col("sector_return") - total["_sum"] / total["n_rows"])).alias("allocation"),
                       selection.alias("selection"))
+
+
+#: Rows of a quarter that one task draws from at once, and how many values it shuffles at a time.
+DRAW_BLOCK, DRAW_CELLS = 2000, 2_000_000
+
+
+def drawn_sums(values: np.ndarray, taken: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Sum of as many random values as each entry of ``taken`` says, none twice within an entry."""
+    sums = np.empty(len(taken))
+    step = max(1, DRAW_CELLS // max(1, len(values)))
+    for at in range(0, len(taken), step):
+        some = taken[at:at + step]
+        order = rng.permuted(np.broadcast_to(values, (len(some), len(values))), axis=1)
+        running = np.concatenate([np.zeros((len(some), 1)), order.cumsum(axis=1)], axis=1)
+        sums[at:at + step] = running[np.arange(len(some)), some]
+    return sums
+
+
+def random_picks(scored: DataFrame, draws: int, seed: int, block: int = DRAW_BLOCK) -> DataFrame:
+    """Mean return of ``draws`` random choices of as many of a quarter's rows as were picked.
+
+    Every choice is equally likely.  A large quarter is dealt to several tasks by a
+    hash.  How many rows a draw takes from each part follows the hypergeometric
+    distribution, which all tasks of a quarter compute from the same seed.
+    Columns: quarter, draw, mean.
+    """
+    size = scored.groupBy("quarter").agg(F.count("*").alias("n"), F.count(F.when(F.col("prediction"), 1)).alias("k")).where("k > 0")
+    part = F.pmod(F.xxhash64("source_key", "date"), F.ceil(F.col("n") / block)).cast("int").alias("part")
+    rows = scored.join(size, "quarter").select("quarter", "k", part, "close_yoypc")
+    sizes = rows.groupBy("quarter", "k", "part").agg(F.count("*").alias("size"))
+    dealt = sizes.join(sizes.groupBy("quarter").agg(F.array_sort(F.collect_list(F.struct("part", "size"))).alias("parts")), "quarter").select(
+        "quarter", "part", "k", "parts.part", "parts.size").toDF("quarter", "part", "k", "parts", "sizes")
+
+    def draw(frame: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
+        one = plan.iloc[0]
+        start = [seed, crc32(one["quarter"].encode())]
+        shares = np.random.default_rng(start).multivariate_hypergeometric(np.asarray(one["sizes"], np.int64), int(one["k"]), draws, method="marginals")
+        taken = shares[:, list(one["parts"]).index(one["part"])]
+        sums = drawn_sums(np.sort(frame["close_yoypc"].to_numpy(float)), taken, np.random.default_rng([*start, int(one["part"])]))
+        return pd.DataFrame({"quarter": one["quarter"], "draw": np.arange(draws), "mean": sums / one["k"]})
+
+    found = rows.groupBy("quarter", "part").cogroup(dealt.groupBy("quarter", "part")).applyInPandas(draw, "quarter string, draw int, mean double")
+    return found.groupBy("quarter", "draw").agg(F.sum("mean").alias("mean"))
+
+
+def pick_luck(scored: DataFrame, draws: int = 20_000, seed: int = 137) -> DataFrame:
+    """How likely random picks do at least as well as the backtest's, per quarter and over all quarters.
+
+    ``scored`` has source_key, date, quarter, ticker, prediction and close_yoypc.  With 20,000 draws
+    the standard error of ``p_luck`` is below 0.004.  The row 'all' compares plain means
+    over the quarters with picks.
+    """
+    picked = F.col("prediction")
+    per = scored.groupBy("quarter").agg(
+        F.count("*").alias("n_rows"), F.count(F.when(picked, 1)).alias("n_picks"), F.array_sort(F.collect_list(F.when(picked, F.col("ticker")))).alias("tickers"),
+        F.avg(F.when(picked, F.col("close_yoypc"))).alias("pick_return"), F.avg("close_yoypc").alias("luck_return"))
+    per = per.withColumn("luck_return", F.when(F.col("n_picks") > 0, F.col("luck_return")))
+    whole = per.agg(F.lit("all").alias("quarter"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_rows", "n_picks")),
+                    F.lit(None).cast("array<string>").alias("tickers"), *(F.avg(c).alias(c) for c in ("pick_return", "luck_return")))
+    both = per.unionByName(whole)
+    drawn = random_picks(scored, draws, seed)
+    drawn = drawn.unionByName(drawn.groupBy("draw").agg(F.avg("mean").alias("mean")).withColumn("quarter", F.lit("all")))
+    rounding = 1e-9 * F.greatest(F.lit(1.0), F.abs("pick_return"))
+    reached = (F.col("mean") >= F.col("pick_return") - rounding).cast("double")
+    chance = drawn.join(both.select("quarter", "pick_return"), "quarter").groupBy("quarter").agg(F.avg(reached).alias("p_luck"))
+    return both.join(chance, "quarter", "left")

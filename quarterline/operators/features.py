@@ -172,3 +172,15 @@ def scoring_rows(ks: DataFrame, quarters=None, threshold: float = 0.1) -> DataFr
     rows = ks if quarters is None else ks.where(F.col("quarter").isin(list(quarters)))
     rows = rows.withColumns({"close_yoypc": F.lit(0.0), "sp500_yoypc": F.lit(0.0)})
     return model_rows(rows, threshold)
+
+
+def with_candidates(ks: DataFrame, features: list[str] = BACKTEST_FEATURES, lags: tuple[int, ...] = (1, 4)) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Adds each feature's values of earlier rows and the year's place in the US presidential cycle.
+
+    Lags count a ticker's rows in date order.  ``cycle`` is 0 in election years.  Also returns the
+    columns to add to the features for each candidate set.
+    """
+    w = Window.partitionBy("ticker").orderBy("date", "source_key")
+    lagged = {f"{f}_lag{n}": F.lag(f, n).over(w) for n in lags for f in features}
+    sets = {"none": [], "lags": [*lagged], "cycle": ["cycle"], "both": [*lagged, "cycle"]}
+    return ks.withColumns({**lagged, "cycle": F.year("date") % 4}), sets

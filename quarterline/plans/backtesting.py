@@ -70,16 +70,27 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | Non
         "model_value", "index_value")
 
 
+def _scored(spark: SparkSession, data_dir: str, backtest_dir: str | None, job: str) -> DataFrame:
+    """The scored rows of an earlier backtest, or of a new one."""
+    if backtest_dir:
+        return spark.read.parquet(f"{backtest_dir}/picks")
+    return write_picks(spark, data_dir, work_dir(spark, job))[1]
+
+
 def sector_attribution(spark: SparkSession, data_dir: str, backtest_dir: str | None = None) -> DataFrame:
     """What the walk-forward picks gained over the average stock, split into sector bets and choice of stocks.
 
     ``backtest_dir`` is the ``out_dir`` of an earlier backtest; without it, one is run.
     """
-    if backtest_dir:
-        scored = spark.read.parquet(f"{backtest_dir}/picks")
-    else:
-        scored = write_picks(spark, data_dir, work_dir(spark, "sector_attribution"))[1]
-    return BT.sector_attribution(scored, Tables(spark, data_dir).symbols)
+    return BT.sector_attribution(_scored(spark, data_dir, backtest_dir, "sector_attribution"), Tables(spark, data_dir).symbols)
+
+
+def pick_luck_test(spark: SparkSession, data_dir: str, backtest_dir: str | None = None, draws: int = 20_000, seed: int = 137) -> DataFrame:
+    """How likely equally many stocks, drawn at random from the same quarters, do as well as the walk-forward picks.
+
+    ``backtest_dir`` is the ``out_dir`` of an earlier backtest; without it, one is run.
+    """
+    return BT.pick_luck(_scored(spark, data_dir, backtest_dir, "pick_luck_test"), draws, seed)
 
 
 def daily_pick_value(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:

@@ -25,6 +25,8 @@ from quarterline.plans.panel import PanelInputs
 from quarterline.session import work_dir
 from quarterline.sources.tables import Tables
 
+#: Training rows per partition of a fit whose partitions follow the size of its table.
+ROWS_PER_PARTITION = 20_000
 SCORED_COLUMNS = ["source_key", "date", "ticker", "label", "prediction", "probability_true", "probability_false"]
 
 
@@ -155,6 +157,31 @@ def feature_correlation(spark: SparkSession, data_dir: str, threshold: float = 0
     return M.rank_correlations(rows, [*FE.FEATURES, "excess_return"])
 
 
+def candidate_features(spark: SparkSession, data_dir: str, threshold: float = 0.1, test_size: float = 0.2, trees: int = 100, max_depth: int = 5,
+                       min_leaf: int = 2, min_split: int = 5) -> DataFrame:
+    """Whether the forest gains from lagged statistics, the presidential cycle or both.
+
+    All sets are fitted and tested on the same rows: those that have every lag.
+    """
+    ks, sets = FE.with_candidates(PanelInputs(spark, data_dir, threshold).keystats("ticker"))
+    rows = ML.materialize(PN.chronological_split(FE.model_rows(ks, threshold).drop("quarter"), test_size))
+    train, test = rows.where("is_train"), rows.where("not is_train")
+    n_train, n_test = train.count(), test.count()
+    both_labels = train.select("label").distinct().count() == 2
+
+    def gain(name: str) -> tuple:
+        feats = [*FE.BACKTEST_FEATURES, *sets[name]]
+        aucs = (None, None)
+        if both_labels:
+            model = ML.train_forest(train, feats, trees, max_depth, min_leaf, partitions=1 + n_train // ROWS_PER_PARTITION, min_split=min_split)
+            scored = ML.materialize(ML.score(model, test, feats).select("label", "prediction", "probability_true"))
+            aucs = (M.auc_hard(scored).first()["auc_hard"], M.auc_rank(scored, "probability_true").first()["auc"])
+        return name, len(feats), n_train, n_test, *aucs
+
+    return spark.createDataFrame(ML.fit_many([lambda name=name: gain(name) for name in sets]),
+                                 "candidate string, n_features int, n_train bigint, n_test bigint, auc_hard double, auc_prob double")
+
+
 GRID = {"max_depth": [5, 10, 15], "min_split": [2, 5, 10], "min_leaf": [1, 2, 4], "trees": [50, 100, 200]}
 
 

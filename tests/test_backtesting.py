@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -130,3 +131,42 @@ def test_revisions_equal_a_comparison_of_neighbouring_fetches(spark, data_root,
                     expected.add((page, *key, old, new, "added" if old is None else "removed" if new is None else "changed"))
     got = S.statement_revisions(pages).select("page_id", "date", "item", "old_value", "new_value", "change").collect()
     assert len(got) == len(expected) > 0 and set(map(tuple, got)) == expected
+
+
+def scored_rows(spark, quarters):
+    """Made-up returns, the first ``k`` of each quarter being picked."""
+    rows = [(f"K{i}", dt.date(2020, 1, 1), q, f"T{i}", i < k, float(r)) for q, (k, returns) in quarters.items() for i, r in enumerate(returns)]
+    return spark.createDataFrame(rows, "source_key string, date date, quarter string, ticker string, prediction boolean, close_yoypc double")
+
+
+def test_luck_equals_a_count_of_all_choices(spark):
+    draw = np.random.default_rng(8)
+    quarters = {"2020Q1": (3, draw.normal(size=12)), "2020Q2": (2, [0.1, 0.1, 0.1, 0.2]), "2020Q3": (4, draw.normal(size=4)), "2020Q4": (0, [0.3, 0.4]),
+                "2021Q1": (1, [9.0, *draw.normal(size=9)])}
+    got = {r["quarter"]: r for r in BT.pick_luck(scored_rows(spark, quarters)).collect()}
+    assert got.keys() == {*quarters, "all"}
+    for quarter, (k, returns) in quarters.items():
+        row = got[quarter]
+        assert (row["n_rows"], row["n_picks"], row["tickers"]) == (len(returns), k, [f"T{i}" for i in range(k)])
+        if k:
+            means = [np.mean(c) for c in combinations(returns, k)]
+            assert row["p_luck"] == pytest.approx(np.mean(np.array(means) >= np.mean(returns[:k]) - 1e-9), abs=0.02)
+            assert (row["pick_return"], row["luck_return"]) == pytest.approx((np.mean(returns[:k]), np.mean(returns)))
+        else:
+            assert row["pick_return"] is row["luck_return"] is row["p_luck"] is None
+    held = [np.mean(r[:k]) for k, r in quarters.values() if k]
+    assert got["2020Q3"]["p_luck"] == 1 and got["all"]["tickers"] is None and got["all"]["pick_return"] == pytest.approx(np.mean(held))
+    sums = np.zeros(1)
+    for k, returns in quarters.values():
+        if k:
+            sums = np.add.outer(sums, [np.mean(c) for c in combinations(returns, k)]).ravel()
+    assert got["all"]["p_luck"] == pytest.approx(np.mean(sums >= sum(held) - 1e-9), abs=0.02)
+    nobody = BT.pick_luck(scored_rows(spark, {})).collect()
+    assert [tuple(r) for r in nobody] == [("all", 0, 0, None, None, None, None)]
+
+
+def test_draws_over_several_tasks_are_fair(spark):
+    returns = np.arange(40.0) ** 2
+    means = BT.random_picks(scored_rows(spark, {"2020Q1": (15, returns)}), 20_000, 1, block=6).toPandas()["mean"]
+    assert len(means) == 20_000 and means.mean() == pytest.approx(returns.mean(), rel=0.01)
+    assert means.var() == pytest.approx(returns.var(ddof=1) / 15 * (1 - 15 / 40), rel=0.05)

@@ -1,10 +1,13 @@
 import collections
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarterline.operators import features as FE
 from quarterline.operators import metrics as M
 from quarterline.operators import modeling as ML
+from quarterline.plans import modeling as MP
 
 FEATS = [f"f{i}" for i in range(6)]
 
@@ -97,3 +100,24 @@ def test_small_nodes_are_not_split(spark, planted, tmp_path):
     assert ML.with_min_split(free, 2) is free
     scored = ML.score(model, planted, FEATS)
     assert scored.agg(ML.accuracy(scored).alias("a")).first()["a"] > 0.9
+
+
+def test_candidates_are_earlier_rows_and_the_election_cycle(spark):
+    quarters = [dt.date(2019 + k // 4, 3 * (k % 4) + 1, 1) for k in range(9)]
+    values = {(t, d): float(100 * t + k) for t in (1, 2) for k, d in enumerate(quarters) if (t, k) != (2, 3)}
+    rows = [(f"K{t}", f"T{t}", d, *[v] * len(FE.BACKTEST_FEATURES)) for (t, d), v in values.items()]
+    frame = spark.createDataFrame(rows, "source_key string, ticker string, date date, " + ", ".join(f"{f} double" for f in FE.BACKTEST_FEATURES))
+    got, sets = FE.with_candidates(frame)
+    assert {k: len(v) for k, v in sets.items()} == {"none": 0, "lags": 16, "cycle": 1, "both": 17}
+    f = FE.BACKTEST_FEATURES[0]
+    for r in got.collect():
+        earlier = [v for (t, d), v in sorted(values.items()) if f"T{t}" == r["ticker"] and d < r["date"]]
+        assert (r[f"{f}_lag1"], r[f"{f}_lag4"]) == (earlier[-1] if earlier else None, earlier[-4] if len(earlier) > 3 else None)
+        assert r["cycle"] == {2019: 3, 2020: 0, 2021: 1}[r["date"].year]
+
+
+def test_candidate_sets_see_the_same_rows(spark, sf001):
+    rows = MP.candidate_features(spark, sf001, trees=10).collect()
+    assert [(r["candidate"], r["n_features"]) for r in rows] == [("none", 8), ("lags", 24), ("cycle", 9), ("both", 25)]
+    assert len({(r["n_train"], r["n_test"]) for r in rows}) == 1 and rows[0]["n_test"] > 0
+    assert all(0 <= r[c] <= 1 for r in rows for c in ("auc_hard", "auc_prob"))

@@ -82,6 +82,15 @@ def test_stream_quarter_end_and_late_monitor(spark, sf001, tmp_path):
     brute.assert_same(mon, want.reset_index(), ["load_day"])
 
 
+@pytest.mark.parametrize("job, table", [
+    (ST.late_quote_monitor, "quotes"),
+])
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path, job, table):
+    spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"in/{table}.parquet"))
+    got, want = job(spark, str(tmp_path / "in")), job(spark, sf001)
+    assert got.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_stream_statement_facts_matches_batch(spark, sf001, tmp_path):
     files = split_files(sf001, "statement_pages", str(tmp_path), 3, sort_col="fetched_at", reverse=True)
     src = str(tmp_path / "in")

@@ -86,6 +86,7 @@ def test_stream_quarter_end_and_late_monitor(spark, sf001, tmp_path):
     (ST.late_quote_monitor, "quotes"),
     (ST.stream_daily_closes, "quotes"),
     (ST.stream_quarter_end_closes, "quotes"),
+    (ST.stream_statement_facts, "statement_pages"),
 ])
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path, job, table):
     spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"in/{table}.parquet"))

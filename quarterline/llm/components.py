@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterline.llm.store import stored
+from quarterline.llm.store import growing, stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    return (both.join(lowest, "a").filter(F.col("b") > F.col("a"))
+    return (both.join(growing(lowest), "a").filter(F.col("b") > F.col("a"))
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(lowest, "a").filter(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = links.join(growing(lowest), "a").filter(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(lowest.select("a", F.col("m").alias("b"))).distinct()
 
 

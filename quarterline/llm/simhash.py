@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from quarterline.llm import golay
 from quarterline.llm.components import components
-from quarterline.llm.store import stored
+from quarterline.llm.store import growing, stored
 
 HASH_SEED = 42
 BLOCK = 65536
@@ -63,14 +63,14 @@ def _linked(prints: DataFrame) -> DataFrame:
     before = Window.partitionBy("key").orderBy("print")
     index = prints.select("print").mapInArrow(_keys(False), "key long, print long")
     chained = components(index.withColumn("other", F.lag("print").over(before)).filter(differ <= 3).select("print", "other"))
-    groups = stored(prints.select("print").join(chained.withColumnRenamed("node", "print"), "print", "left")
+    groups = stored(prints.select("print").join(growing(chained.withColumnRenamed("node", "print")), "print", "left")
                     .select("print", F.coalesce("root", "print").alias("root")), "groups")
     row = "key long, print long, root long"
     left = groups.mapInArrow(_keys(False), row)
     right = groups.mapInArrow(_keys(True), row).toDF("key", "other", "other_root")
-    crossing = left.join(right, "key").filter((F.col("root") != F.col("other_root")) & (differ <= 3))
+    crossing = left.join(growing(right), "key").filter((F.col("root") != F.col("other_root")) & (differ <= 3))
     merged = components(crossing.select("root", "other_root")).toDF("root", "top")
-    return groups.join(merged, "root", "left").select("print", F.coalesce("top", "root").alias("root"))
+    return groups.join(growing(merged), "root", "left").select("print", F.coalesce("top", "root").alias("root"))
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame:
@@ -78,9 +78,9 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame
     simhash = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
     marked = stored(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), simhash(F.col(text)).alias("print")), "fingerprints")
     prints = stored(marked.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    linked = stored(prints.join(_linked(prints), "print"), "linked")
+    linked = stored(prints.join(growing(_linked(prints)), "print"), "linked")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(linked.join(smallest, "root").select("print", "root", "component_id"), "print")
+    return marked.join(growing(linked.join(growing(smallest), "root").select("print", "root", "component_id")), "print")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:

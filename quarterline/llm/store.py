@@ -27,6 +27,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that is shuffled, never broadcast.
+
+    For tables that grow with the documents.  Spark takes packed columns of numbers for
+    small and would build hash tables of them in the driver, several at a time.
+    """
+    return df.hint("merge")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

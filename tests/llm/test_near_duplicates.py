@@ -79,3 +79,12 @@ def test_columns_of_any_name_survive(spark):
     docs = spark.createDataFrame([(1, "one two three four", "a", "b", "c"), (2, "one two three four", "d", "e", "f")],
                                  "doc_id long, text string, _text_hash string, text_hash string, id string")
     assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "one two three four", "a", "b", "c")]
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"word{i} of made up text {i % 3}") for i in range(20)], "doc_id long, text string")
+    assert "SortMergeJoin" in plan(near_duplicates(docs)) and "Broadcast" not in plan(near_duplicates(docs))

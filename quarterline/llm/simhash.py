@@ -105,5 +105,5 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     kept = groups.groupBy("root", "id").agg(F.min("text_hash").alias("text_hash")).select("id", "text_hash")
     without = docs.filter(F.col(doc_id).isNull())
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
-    chosen = rows.join(kept, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"])
+    chosen = rows.join(growing(kept), ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"])
     return chosen.select("row.*").unionByName(without)

@@ -87,4 +87,5 @@ def plan(df):
 
 def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
     docs = spark.createDataFrame([(i, f"word{i} of made up text {i % 3}") for i in range(20)], "doc_id long, text string")
-    assert "SortMergeJoin" in plan(near_duplicates(docs)) and "Broadcast" not in plan(near_duplicates(docs))
+    for found in (near_duplicates(docs), drop_near_duplicates(docs)):
+        assert "SortMergeJoin" in plan(found) and "Broadcast" not in plan(found)

@@ -9,6 +9,8 @@ from quarterline.functions import quarter_label, source_key_from_date_ticker, ut
 from quarterline.sources.schemas import MEASURES
 
 MICROS_PER_DAY = 86_400_000_000
+#: Rows of the price feed that one task of the audit groups.
+ROWS_PER_TASK = 250_000
 
 
 def missing_entities(symbols: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -30,32 +32,29 @@ def missing_entities(symbols: DataFrame, quotes: DataFrame) -> DataFrame:
 def quote_quality_audit(quotes: DataFrame) -> DataFrame:
     """Per ticker: rows, re-deliveries, corrections, missing and zero prices, late loads, days.
 
-    Two aggregation levels: first per (ticker, quoted_at) - where corrections
-    and re-deliveries are visible - then per ticker.  Both combine map-side,
-    so the most printed symbol is reduced before it is shuffled.
+    Rows are counted per print (ticker and ``quoted_at``), where corrections and
+    re-deliveries are visible, then per day and per ticker.  Nearly every print is a
+    group of its own, so the feed is first dealt out by ticker and day into parts of
+    bounded size; a task then never holds more groups when the feed grows.
     """
     late = (F.unix_micros("loaded_at") - F.unix_micros("quoted_at")) > F.lit(MICROS_PER_DAY)
-    per_print = quotes.groupBy("ticker", "quoted_at").agg(
-        F.count(F.lit(1)).alias("n"),
+    rows = quotes.select(
+        "ticker", utc_date("quoted_at").alias("day"), "quoted_at", "quote_id",
+        (F.col("close").isNull() | F.col("adj_close").isNull()).alias("missing"),
+        ((F.col("close") == 0) | (F.col("adj_close") == 0)).alias("zero"), late.alias("late"),
+    ).repartition(1 + quotes.count() // ROWS_PER_TASK, "ticker", "day")
+    per_print = rows.groupBy("ticker", "day", "quoted_at").agg(
+        F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("quote_id").alias("ids"),
-        F.count(F.when(F.col("close").isNull() | F.col("adj_close").isNull(), 1)).alias("nulls"),
-        F.count(F.when((F.col("close") == 0) | (F.col("adj_close") == 0), 1)).alias("zeros"),
-        F.count(F.when(late, 1)).alias("late"),
-    ).withColumn("day", utc_date("quoted_at"))
-    return per_print.groupBy("ticker").agg(
-        F.sum("n").alias("n_rows"),
-        (F.sum("n") - F.sum("ids")).alias("n_redelivered"),
-        F.count(F.when(F.col("ids") > 1, 1)).alias("n_corrected"),
-        F.sum("nulls").alias("n_null_close"),
-        F.sum("zeros").alias("n_zero"),
-        F.sum("late").alias("n_late"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.countDistinct("day").alias("n_days"),
-    ).select(
-        "ticker", *[F.col(c).cast("long").alias(c) for c in
-                    ["n_rows", "n_redelivered", "n_corrected", "n_null_close", "n_zero", "n_late"]],
-        "first_day", "last_day", F.col("n_days").cast("long").alias("n_days"),
+        *(F.count_if(flag).alias(name) for flag, name in (("missing", "n_null_close"), ("zero", "n_zero"), ("late", "n_late"))),
+    )
+    counts = ["n_rows", "n_redelivered", "n_corrected", "n_null_close", "n_zero", "n_late"]
+    per_day = per_print.withColumns({
+        "n_redelivered": F.col("n_rows") - F.col("ids"), "n_corrected": (F.col("ids") > 1).cast("long"),
+    }).groupBy("ticker", "day").agg(*(F.sum(c).alias(c) for c in counts))
+    return per_day.groupBy("ticker").agg(
+        *(F.sum(c).alias(c) for c in counts),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("day").alias("n_days"),
     )
 
 

@@ -35,7 +35,7 @@ def write_picks(spark: SparkSession, data_dir: str, out_dir: str, threshold: flo
 
     def fit(quarter: str, n_train: int) -> TR.Trees:
         path = f"{out_dir}/forests/{quarter}"
-        model = ML.train_forest(rows.where(F.col("known_quarter") <= quarter), feats, trees, max_depth, min_leaf,
+        model = ML.train_in_driver(rows.where(F.col("known_quarter") <= quarter), feats, trees, max_depth, min_leaf,
                                 partitions=1 + n_train // ROWS_PER_PARTITION)
         model.write().overwrite().save(path)
         return TR.Trees.load(spark, path)

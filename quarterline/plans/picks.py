@@ -87,7 +87,7 @@ def store_model(store: StageStore, threshold: float, cutoff: str, trees: int, ma
     early = F.col("date") <= F.to_date(F.lit(cutoff))
     train = ML.materialize(FE.model_rows(stats.where(early), threshold))
     if train.select("label").distinct().count() == 2:
-        model = ML.train_forest(train, FE.PREDICTION_FEATURES, trees, max_depth, min_leaf, min_split=min_split)
+        model = ML.train_in_driver(train, FE.PREDICTION_FEATURES, trees, max_depth, min_leaf, min_split=min_split)
         model.save(store.path("model", "forest"))
     share = train.agg(F.coalesce(F.avg(F.col("label").cast("double")), F.lit(0.0)).alias("share"))
     store.write("model", "base_rate", share)

@@ -7,6 +7,7 @@ trees and a larger minimum split size, and one walk down its trees scores them a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,10 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterline.operators.deep_forest import DeepForest, binned, descend
 from quarterline.operators.modeling import tree_nodes
 
 #: Rows that walk down the trees together.
 CHUNK = 1024
+#: Trees, and about as many rows, that one task takes from a forest that the executors keep.
+TREES_TOGETHER, ROWS_TOGETHER = 25, 500_000
 
 
 class Setting(NamedTuple):
@@ -93,6 +97,80 @@ def count_correct(rows: DataFrame, trees: Trees, features: Sequence[str], settin
     return {settings[r[0]]: (r[1], r[2]) for r in counts.groupBy("setting").agg(F.sum("n"), F.sum("correct")).collect()}
 
 
+def whole_trees(top: pd.DataFrame, branches: pd.DataFrame) -> dict[str, np.ndarray]:
+    """The tops and the branches below them as one table of nodes, in which tree ``i`` starts at node ``i``."""
+    columns = ["feature", "cut", "left", "n_false", "n_true"]
+    parts, starts, size = [[top[c].to_numpy() for c in columns]], [], len(top)
+    for branch in branches[columns].itertuples(index=False):
+        parts.append([branch.feature, branch.cut, np.where(branch.left >= 0, branch.left + size, -1), branch.n_false, branch.n_true])
+        starts.append(size)
+        size += len(branch.left)
+    nodes = {c: np.concatenate(values) for c, values in zip(columns, zip(*parts))}
+    for values in nodes.values():
+        values[branches["cell"].to_numpy()] = values[starts]
+    return nodes
+
+
+def shares_when_cut(nodes: dict[str, np.ndarray], root: int, cuts: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Share of true rows where a row that reaches a node has stopped, by node and by (levels, rows that a split needs)."""
+    left, n = nodes["left"], nodes["n_false"] + nodes["n_true"]
+    depths, least = np.array(cuts).T
+    share = nodes["n_true"] / np.maximum(n, 1)
+    reached, going = np.repeat(share[:, None], len(cuts), axis=1), np.ones((len(n), len(cuts)), bool)
+    level, depth = np.array([root]), 0
+    while len(level := level[left[level] >= 0]):
+        on = going[level] & (n[level, None] >= least) & (depth < depths)
+        for child in (left[level], left[level] + 1):
+            going[child], reached[child] = on, np.where(on, share[child, None], reached[level])
+        level, depth = np.concatenate([left[level], left[level] + 1]), depth + 1
+    return reached
+
+
+def count_correct_on_executors(rows: DataFrame, forest: DeepForest, settings: Sequence[Setting], label: str = "label") -> dict[Setting, tuple[int, int]]:
+    """``count_correct`` for a forest that the executors keep, whose depth is limited so that a task can hold some whole trees.
+
+    A task lets a part of the rows vote by some of the trees; the votes on a row are then added up.
+    """
+    settings, top, thresholds = list(settings), forest.top, forest.thresholds
+    cuts = sorted({s[:2] for s in settings})
+    step = math.gcd(TREES_TOGETHER, *(s.trees for s in settings))
+    firsts = range(0, max(s.trees for s in settings), step)
+    parts = 1 + rows.count() // ROWS_TOGETHER
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"block": batch["block"].iloc[:1], "bins": binned(batch.iloc[:, 2:].to_numpy(float), thresholds).tobytes(),
+                                    "labels": batch["label"].to_numpy(np.uint8).tobytes()})
+
+    def vote(sent: pd.DataFrame, branches: pd.DataFrame) -> pd.DataFrame:
+        bins = np.frombuffer(b"".join(sent["bins"]), np.uint8).reshape(-1, len(thresholds))
+        total = np.zeros((len(bins), len(cuts)))
+        for tree, grown in branches.groupby("tree"):
+            nodes = whole_trees(top, grown)
+            total += shares_when_cut(nodes, tree, cuts)[descend(bins, np.full(len(bins), tree), nodes["feature"], nodes["cut"], nodes["left"])]
+        ends = sent["labels"].map(len).cumsum().to_numpy(int)
+        return sent[["block", "first", "labels"]].assign(voters=branches["tree"].nunique(), shares=[total[a:b].tobytes() for a, b in zip([0, *ends], ends)])
+
+    def count(votes: pd.DataFrame) -> pd.DataFrame:
+        votes = votes.sort_values("first")
+        is_true = np.frombuffer(votes["labels"].iloc[0], np.uint8) == 1
+        voters = np.maximum(votes["voters"].cumsum().to_numpy(), 1)  # a tree that drew no rows has no vote
+        total = np.cumsum([np.frombuffer(s).reshape(len(is_true), -1) for s in votes["shares"]], axis=0) / voters[:, None, None]
+        correct = [((total[s.trees // step - 1, :, cuts.index(s[:2])] > 0.5) == is_true).sum() for s in settings]
+        return pd.DataFrame({"setting": range(len(settings)), "n": len(is_true), "correct": correct})
+
+    values = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(forest.features)]
+    sent = rows.select(F.monotonically_increasing_id().alias("block"), F.col(label).cast("int").alias("label"), *values).mapInPandas(
+        send, "block long, bins binary, labels binary")
+    sent = sent.select("*", F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int").alias("part"), F.explode(F.lit(list(firsts))).alias("first"))
+    trees = forest.branches.select("*", (F.col("tree") - F.col("tree") % step).alias("first"), F.explode(F.lit(list(range(parts)))).alias("part"))
+    dealt = [df.repartition(len(firsts) * parts, "first", "part").groupBy("first", "part") for df in (sent, trees.where(F.col("first").isin(*firsts)))]
+    votes = dealt[0].cogroup(dealt[1]).applyInPandas(vote, "block long, first int, labels binary, voters int, shares binary")
+    counts = votes.groupBy("block").applyInPandas(count, "setting int, n long, correct long")
+    return {settings[r[0]]: (r[1], r[2]) for r in counts.groupBy("setting").agg(F.sum("n"), F.sum("correct")).collect()}
+
+
 def score_with_own_forest(rows: DataFrame, forests: dict[str, Trees], features: Sequence[str], setting: Setting, key: str = "quarter") -> DataFrame:
     """Adds ``probability_true`` and ``prediction`` by the forest that ``key`` names; other rows go.
 

@@ -112,3 +112,12 @@ def test_group_tokens_by_header(spark):
     df = spark.createDataFrame(rows, "doc int, pos int, token string")
     out = {r["header"]: r["values"] for r in S.group_tokens_by_header(df).collect()}
     assert out == {"Revenue": ["1.5", "-2", "4"], "Cash": ["3"], "x": []}
+
+
+def test_names_are_read_once_per_item_and_facts_are_not_sorted(spark):
+    h = page([("Revenue", {"2020-03-31": "1", "2020-06-30": "2"})], ["2020-03-31", "2020-06-30"])
+    facts = S.statement_facts(pages_df(spark, [("K", "financial-statements", 1, h)]))
+    per_cell = facts._jdf.queryExecution().optimizedPlan().toString().split("Generate inline")[0]
+    assert "<(a|span)" not in per_cell  # the expression that reads a name out of its tags
+    assert "SortAggregate" not in facts._jdf.queryExecution().sparkPlan().toString().split("Generate inline")[0]
+    assert {(str(r.date), r.item, r.value) for r in facts.collect()} == {("2020-03-31", "revenue", 1.0), ("2020-06-30", "revenue", 2.0)}
